@@ -83,29 +83,45 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def unpivot_families(wide: DataFrame, families: Sequence[Family] | None = None) -> DataFrame:
-    """One text row per wide row and usable family, before any cast.
+def _measure(c: Column, typed: bool) -> Column:
+    return lenient_double(c) if typed else c
+
+
+def _year(c: Column, typed: bool) -> Column:
+    return lenient_int(c) if typed else c
+
+
+def unpivot_families(
+    wide: DataFrame, families: Sequence[Family] | None = None, typed: bool = False
+) -> DataFrame:
+    """One row per wide row and usable family: text, or with ``typed`` the
+    lenient casts of :func:`cast_crop_long` already applied.
 
     A single generator over an array of per-crop structs: the wide input is
-    scanned once, whatever the number of crops.
+    scanned once, whatever the number of crops. Casting inside the structs
+    evaluates each cell's cast once, even when a later filter tests it.
     """
     fams = list(families) if families is not None else usable_families(wide.columns)
     entries = [
         F.struct(
             F.lit(f.crop).alias("crop"),
-            _q(f.area_column).alias("area"),
-            _q(f.production_column).alias("production"),
-            _q(f.yield_column).alias("yield"),
+            _measure(_q(f.area_column), typed).alias("area"),
+            _measure(_q(f.production_column), typed).alias("production"),
+            _measure(_q(f.yield_column), typed).alias("yield"),
         )
         for f in fams
     ]
-    ids = [_q(src).alias(dst) for src, dst in ID_FIELDS]
+    ids = [
+        _q("state_name").alias("state"),
+        _q("dist_name").alias("district"),
+        _year(_q("year"), typed).alias("year"),
+    ]
     return wide.select(*ids, F.inline(F.array(*entries)))
 
 
-def message_families(m: Column) -> Column:
-    """For a message map, an array of (crop, area, production, yield) texts,
-    one per key ``p_area_1000_ha`` whose production and yield keys exist too."""
+def message_families(m: Column, typed: bool = False) -> Column:
+    """For a message map, an array of (crop, area, production, yield), one
+    per key ``p_area_1000_ha`` whose production and yield keys exist too."""
 
     def prefix(k: Column) -> Column:
         return k.substr(F.lit(1), F.length(k) - F.lit(len(AREA_SUFFIX)))
@@ -122,25 +138,37 @@ def message_families(m: Column) -> Column:
         p = prefix(k)
         return F.struct(
             F.replace(F.upper(p), F.lit("_"), F.lit(" ")).alias("crop"),
-            m[k].alias("area"),
-            m[F.concat(p, F.lit(PRODUCTION_SUFFIX))].alias("production"),
-            m[F.concat(p, F.lit(YIELD_SUFFIX))].alias("yield"),
+            _measure(m[k], typed).alias("area"),
+            _measure(m[F.concat(p, F.lit(PRODUCTION_SUFFIX))], typed).alias("production"),
+            _measure(m[F.concat(p, F.lit(YIELD_SUFFIX))], typed).alias("yield"),
         )
 
     return F.transform(F.filter(F.map_keys(m), complete), entry)
 
 
-def unpivot_messages(maps: DataFrame, col: str = "m") -> DataFrame:
-    """Long text rows from parsed message maps, one per message and used crop.
+def unpivot_messages(maps: DataFrame, col: str = "m", typed: bool = False) -> DataFrame:
+    """Long rows from parsed message maps, one per message and used crop.
 
     Each message names its own crop families, so the reshape needs no schema
     discovered in advance and reads the topic once. A family missing from a
     message gives no row for it there, which is what a null measure would
-    give after cleaning.
+    give after cleaning. The identifying fields are taken out before the
+    explode, so the map itself is not carried along with every crop row.
+
+    The generator is the outer kind on purpose: for a plain one Spark infers
+    a "non-empty array" filter and pushes it below the projection, where it
+    would parse every message's JSON a second time. A message without crops
+    gives one all-null row, removed by the filter on ``crop``.
     """
     m = F.col(col)
-    ids = [m[src].alias(dst) for src, dst in ID_FIELDS]
-    return maps.select(*ids, F.inline(message_families(m)))
+    per_message = maps.select(
+        m["state_name"].alias("state"),
+        m["dist_name"].alias("district"),
+        _year(m["year"], typed).alias("year"),
+        message_families(m, typed).alias("_crops"),
+    )
+    rows = per_message.select("state", "district", "year", F.inline_outer("_crops"))
+    return rows.filter(F.col("crop").isNotNull())
 
 
 def cast_crop_long(text_rows: DataFrame) -> DataFrame:

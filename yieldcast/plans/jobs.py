@@ -28,7 +28,6 @@ from yieldcast.operators.model import (
 )
 from yieldcast.operators.payloads import json_text_map, key_inventory
 from yieldcast.operators.reshape import (
-    cast_crop_long,
     drop_incomplete,
     keep_positive,
     unpivot_families,
@@ -48,12 +47,12 @@ def crop_long_from_messages(messages: DataFrame) -> DataFrame:
     is dropped; repeated messages give repeated rows.
     """
     maps = messages.select(json_text_map(F.col("value").cast("string")).alias("m"))
-    return drop_incomplete(cast_crop_long(unpivot_messages(maps, "m")))
+    return drop_incomplete(unpivot_messages(maps, "m", typed=True))
 
 
 def crop_long_from_wide(wide: DataFrame) -> DataFrame:
     """The wide crop file straight to long crop rows, by its header."""
-    return drop_incomplete(cast_crop_long(unpivot_families(wide)))
+    return drop_incomplete(unpivot_families(wide, typed=True))
 
 
 def _require_crop_family(messages: DataFrame) -> None:
