@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yieldcast.operators.partitioning import spread
+
 # The fixed schema of a field reading (an observation message).
 READING_SCHEMA = T.StructType(
     [
@@ -45,13 +47,21 @@ def json_text_map(text: str | Column) -> Column:
 def key_inventory(df: DataFrame, col: str = "json") -> DataFrame:
     """Every distinct top-level key among the JSON objects in ``col``.
 
-    Each partition reduces its keys before the shuffle, so the exchange moves
-    at most one row per key and partition however many messages there are.
+    Keys are read without building the values. Each partition reduces its
+    keys before the shuffle, so the exchange moves at most one row per key
+    and partition however many messages there are.
     """
-    keys = F.explode(F.map_keys(json_text_map(col))).alias("key")
+    keys = F.explode(F.json_object_keys(F.col(col))).alias("key")
     return df.select(keys).distinct()
 
 
+def text_fields(col: str | Column, names: list[str]) -> Column:
+    """The named top-level fields of a JSON object as text (exact-case keys)."""
+    c = F.col(col) if isinstance(col, str) else col
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return F.from_json(c, schema)
+
+
 def parse_json_inferred(df: DataFrame, col: str = "json") -> DataFrame:
     """One text column per key seen in any message, sorted by name.
 
@@ -92,5 +102,7 @@ def reading_is_valid(measures: list[str] = READING_MEASURES) -> Column:
 def parse_readings(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Field-reading messages to typed columns, plus ``valid`` (see above)."""
     decoded = decode_payload(messages.select(*(keep or []), "value"))
+    if not messages.isStreaming:
+        decoded = spread(decoded)
     parsed = parse_json_typed(decoded, READING_SCHEMA, "json", keep)
     return parsed.withColumn("valid", reading_is_valid())

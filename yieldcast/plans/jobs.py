@@ -26,8 +26,11 @@ from yieldcast.operators.model import (
     save_model,
     split_train_test,
 )
-from yieldcast.operators.payloads import json_text_map, key_inventory
+from yieldcast.operators.partitioning import spread
+from yieldcast.operators.payloads import json_text_map, key_inventory, text_fields
 from yieldcast.operators.reshape import (
+    ID_FIELDS,
+    Family,
     drop_incomplete,
     keep_positive,
     unpivot_families,
@@ -40,14 +43,37 @@ from yieldcast.streaming.scoring import ScoringQueries, start_scoring
 from yieldcast.workspace import fresh_path
 
 
-def crop_long_from_messages(messages: DataFrame) -> DataFrame:
+def history_families(messages: DataFrame) -> list[Family]:
+    """The complete crop families named by the keys of any history message.
+
+    One light pass that reads only the keys; its result (the key names) is
+    the schema of the reshape. Raises when no family is complete.
+    """
+    text = spread(messages.select(F.col("value").cast("string").alias("json")))
+    return usable_families([r["key"] for r in key_inventory(text).collect()])
+
+
+def crop_long_from_messages(messages: DataFrame, families: list[Family] | None = None) -> DataFrame:
     """History messages (a ``value`` column of JSON bytes) to long crop rows.
 
-    Non-object payloads give nothing; bad numbers become null and their row
-    is dropped; repeated messages give repeated rows.
+    Keys are gathered over all messages first; then each message is parsed
+    once into just the identifying and family fields and unpivoted with
+    generated code. Non-object payloads give nothing; bad numbers become null
+    and their row is dropped; repeated messages give repeated rows.
     """
-    maps = messages.select(json_text_map(F.col("value").cast("string")).alias("m"))
-    return drop_incomplete(unpivot_messages(maps, "m", typed=True))
+    fams = families if families is not None else history_families(messages)
+    messages = spread(messages.select("value"))
+    names = [src for src, _ in ID_FIELDS]
+    for f in fams:
+        names += [f.area_column, f.production_column, f.yield_column]
+    text = F.col("value").cast("string")
+    if len({n.lower() for n in names}) < len(names):
+        # Keys that differ only in case cannot be struct fields of one
+        # schema here; read them from a per-message map instead.
+        maps = messages.select(json_text_map(text).alias("m"))
+        return drop_incomplete(unpivot_messages(maps, "m", typed=True))
+    fields = messages.select(text_fields(text, names).alias("_d")).select("_d.*")
+    return drop_incomplete(unpivot_families(fields, fams, typed=True))
 
 
 def crop_long_from_wide(wide: DataFrame) -> DataFrame:
@@ -55,24 +81,13 @@ def crop_long_from_wide(wide: DataFrame) -> DataFrame:
     return drop_incomplete(unpivot_families(wide, typed=True))
 
 
-def _require_crop_family(messages: DataFrame) -> None:
-    keys = [r["key"] for r in key_inventory(messages.select(F.col("value").cast("string").alias("json"))).collect()]
-    usable_families(keys)
-
-
 def build_crop_long(messages: DataFrame, path: str) -> DataFrame:
     """Writes the long rows of all history messages to ``path``, replacing
-    any earlier table, and returns the stored table.
-
-    Fails when no message names a complete crop family. That check costs a
-    second pass only when the written table is empty.
-    """
+    any earlier table, and returns the stored table. Fails, before writing,
+    when no message names a complete crop family."""
     spark = messages.sparkSession
     write_table(crop_long_from_messages(messages), path)
-    stored = read_table(spark, path)
-    if stored.isEmpty():
-        _require_crop_family(messages)
-    return stored
+    return read_table(spark, path)
 
 
 def build_crop_enriched(crop_long: DataFrame, rain_raw: DataFrame, path: str) -> DataFrame:
