@@ -3,8 +3,7 @@ evaluation and storage, all on MLlib.
 
 Each estimator fits with one distributed aggregate (label counts, feature
 moments, the normal equations) whose small result reaches the driver; rows
-never do. The training rows are persisted while the pipeline fits, since
-every stage reads them again.
+never do.
 """
 
 from __future__ import annotations
@@ -90,8 +89,16 @@ def yield_pipeline(features: Sequence[str], unseen: str = "keep", label: str = L
     )
 
 
-def fit_yield_model(train: DataFrame, features: Sequence[str], unseen: str = "keep") -> PipelineModel:
-    """Fits the pipeline with the training rows persisted for its passes."""
+def fit_yield_model(train: DataFrame, features: Sequence[str], unseen: str = "keep",
+                    persist: bool = False) -> PipelineModel:
+    """Fits the pipeline; each stage makes one pass over the training rows.
+
+    The jobs train from a stored Parquet table, where a pass re-reads only
+    the needed columns, which is cheaper than caching the rows. Pass
+    ``persist=True`` when ``train`` is expensive to recompute.
+    """
+    if not persist:
+        return yield_pipeline(features, unseen).fit(train)
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return yield_pipeline(features, unseen).fit(cached)
