@@ -118,3 +118,24 @@ def test_build_crop_long_without_any_family_fails(spark):
     df = spark.createDataFrame([(b'{"state_name": "A"}',)], "value binary")
     with pytest.raises(ValueError):
         jobs.build_crop_long(df, fresh_path(spark, "test-long"))
+
+
+def test_cast_lenient_by_name(spark):
+    df = spark.createDataFrame([("1990.0", "1,5", "x")], "`Year` string, `Rain (mm)` string, other string")
+    out = rs.cast_lenient(df, {"Year": "int", "Rain (mm)": "double"})
+    assert out.columns == df.columns
+    assert tuple(out.first()) == (1990, None, "x")
+    with pytest.raises(ValueError):
+        rs.cast_lenient(df, {"Year": "date"})
+
+
+def test_yield_inconsistencies_flag_only_large_departures(spark):
+    rows = [("s", "d", 2000, "RICE", 10.0, 20.0, 2000.0),   # consistent
+            ("s", "d", 2000, "WHEAT", 10.0, 20.0, 200000.0),  # a hundredfold yield
+            ("s", "d", 2000, "MAIZE", 10.0, 20.0, 0.0),       # zero yield on a grown crop
+            ("s", "d", 2000, "BARLEY", 0.0, 0.0, 0.0),        # not grown: no expectation
+            ("s", "d", 2000, "COTTON", -1.0, -1.0, -1.0)]     # missing in the file
+    df = spark.createDataFrame(rows, "state string, district string, year int, crop string, "
+                                     "area double, production double, yield double")
+    got = {r["crop"]: r["ratio"] for r in rs.yield_inconsistencies(df).collect()}
+    assert got == {"WHEAT": 100.0, "MAIZE": 0.0}

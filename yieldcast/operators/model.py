@@ -53,6 +53,40 @@ def split_train_test(df: DataFrame, share: float = TRAIN_SHARE, salt: str = SPLI
     return df.filter(u < F.lit(share)), df.filter(~(u < F.lit(share)))
 
 
+def index_category(col: str = "crop", unseen: str = "keep", out: str = "crop_index") -> StringIndexer:
+    """Numbers labels 0..k-1 by descending training frequency, ties in
+    ascending order; an unseen or null label fails (``"error"``) or gets k
+    (``"keep"``). Fit it on the training rows."""
+    return StringIndexer(inputCol=col, outputCol=out, handleInvalid=unseen, stringOrderType="frequencyDesc")
+
+
+def assemble_features(cols: Sequence[str], out: str = "raw_features") -> VectorAssembler:
+    """Packs the columns, in order, into one vector; a null or NaN fails."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
+
+
+def standardize(col: str = "raw_features", out: str = "features") -> StandardScaler:
+    """(x - mean) / sample stddev with training statistics; constant gives 0."""
+    return StandardScaler(inputCol=col, outputCol=out, withMean=True, withStd=True)
+
+
+def fit_linear(label: str = LABEL, features: str = "features") -> LinearRegression:
+    """Ordinary least squares with an intercept and no penalty."""
+    return LinearRegression(
+        featuresCol=features,
+        labelCol=label,
+        predictionCol="prediction",
+        regParam=0.0,
+        elasticNetParam=0.0,
+        fitIntercept=True,
+        standardization=True,
+        loss="squaredError",
+        solver="auto",
+        maxIter=100,
+        tol=1e-6,
+    )
+
+
 def yield_pipeline(features: Sequence[str], unseen: str = "keep", label: str = LABEL) -> Pipeline:
     """Crop index -> raw feature vector -> standardised vector -> least squares.
 
@@ -64,27 +98,10 @@ def yield_pipeline(features: Sequence[str], unseen: str = "keep", label: str = L
     """
     return Pipeline(
         stages=[
-            StringIndexer(
-                inputCol="crop",
-                outputCol="crop_index",
-                handleInvalid=unseen,
-                stringOrderType="frequencyDesc",
-            ),
-            VectorAssembler(inputCols=list(features), outputCol="raw_features", handleInvalid="error"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LinearRegression(
-                featuresCol="features",
-                labelCol=label,
-                predictionCol="prediction",
-                regParam=0.0,
-                elasticNetParam=0.0,
-                fitIntercept=True,
-                standardization=True,
-                loss="squaredError",
-                solver="auto",
-                maxIter=100,
-                tol=1e-6,
-            ),
+            index_category("crop", unseen),
+            assemble_features(features),
+            standardize(),
+            fit_linear(label),
         ]
     )
 

@@ -182,6 +182,18 @@ def cast_crop_long(text_rows: DataFrame) -> DataFrame:
     )
 
 
+def cast_lenient(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Casts the named text columns to ``"int"`` or ``"double"`` leniently:
+    unparsable text becomes null instead of failing the query."""
+    casts = {"int": lenient_int, "double": lenient_double}
+    unknown = set(types.values()) - set(casts)
+    if unknown:
+        raise ValueError(f"lenient casts exist for int and double, not {sorted(unknown)}")
+    return df.select(*[
+        casts[types[c]](_q(c)).alias(c) if c in types else _q(c) for c in df.columns
+    ])
+
+
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drops rows with a null, or a NaN in a numeric column, in any of ``cols``."""
     return df.dropna(how="any", subset=list(cols) if cols else None)
@@ -202,6 +214,18 @@ def project(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
     return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()])
 
 
+def yield_inconsistencies(long_rows: DataFrame, tolerance: float = 2.0) -> DataFrame:
+    """Long rows whose yield disagrees with 1000 x production / area by more
+    than a factor of ``tolerance`` either way (only rows with positive area
+    and production have an expected yield). Adds ``expected_yield`` and
+    ``ratio`` = yield / expected_yield."""
+    expected = F.lit(1000.0) * F.col("production") / F.col("area")
+    checked = long_rows.filter((F.col("area") > 0) & (F.col("production") > 0)).withColumn(
+        "expected_yield", expected
+    ).withColumn("ratio", F.col("yield") / F.col("expected_yield"))
+    return checked.filter((F.col("ratio") < F.lit(1.0 / tolerance)) | (F.col("ratio") > F.lit(tolerance)))
+
+
 def preview(df: DataFrame, n: int = 10, cols: Sequence[str] | None = None) -> DataFrame:
     """Any ``n`` rows, in no order (a bounded peek, not a sample)."""
     out = df.select(*cols) if cols else df

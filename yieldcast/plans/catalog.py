@@ -78,6 +78,12 @@ def preview_crop_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.preview(_long_from_history(spark, tables_dir), 10)
 
 
+def crop_yield_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long history rows whose yield is off from 1000 x production / area by
+    more than a factor of two: unit slips and hundredfold yields."""
+    return rs.yield_inconsistencies(_long_from_history(spark, tables_dir))
+
+
 # --------------------------------------------------------------- payloads
 
 

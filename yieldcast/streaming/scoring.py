@@ -57,6 +57,11 @@ def score_readings(model: PipelineModel, messages: DataFrame, on_invalid: str =
     return score(model, valid).select(*PREDICTION_COLUMNS)
 
 
+def score_stream(model: PipelineModel, stream: DataFrame, on_invalid: str = "drop") -> DataFrame:
+    """Scores a stream of reading messages; see :func:`score_readings`."""
+    return score_readings(model, stream, on_invalid)
+
+
 def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
