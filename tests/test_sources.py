@@ -44,3 +44,14 @@ def test_publish_refuses_a_used_topic(spark):
     publish_json(df, topic)
     with pytest.raises(ValueError):
         publish_json(df, topic)
+
+
+def test_kafka_topic_options():
+    topic = Topic.kafka("field_readings", "broker-1:9092,broker-2:9092", **{"kafka.security.protocol": "SSL"})
+    assert topic.is_kafka
+    assert topic._kafka_options() == {
+        "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+        "kafka.security.protocol": "SSL",
+    }
+    folder = Topic.folder("/shared/topics/history-1/")
+    assert not folder.is_kafka and folder.name == "history-1"

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +59,12 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers or "", **self.options}
 
 
-def _path_has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+def _holds_messages(spark: SparkSession, path: str) -> bool:
+    """True when the folder exists and holds at least one message."""
+    try:
+        return not spark.read.schema(TOPIC_SCHEMA).parquet(path).isEmpty()
+    except AnalysisException:
+        return False
 
 
 def encode_json(df: DataFrame, nulls_as_empty: bool = False) -> DataFrame:
@@ -100,7 +102,7 @@ def publish_json(
         )
         return
     spark = df.sparkSession
-    if fresh and _path_has_files(spark, topic.path):
+    if fresh and _holds_messages(spark, topic.path):
         raise ValueError(f"topic folder {topic.path} already holds messages")
     messages = values.select(
         F.spark_partition_id().alias("msg_partition"),

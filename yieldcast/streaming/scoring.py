@@ -8,6 +8,7 @@ share a batch. Invalid readings are dropped and counted through
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -130,8 +131,11 @@ def start_scoring(
     max_per_trigger: int | None = None,
 ) -> ScoringQueries:
     """Loads the saved model once and starts the console and Parquet sinks
-    as separate queries over the reading topic."""
+    as separate queries over the reading topic. Without ``console_checkpoint``
+    the console query gets a new folder beside ``checkpoint`` (never reused),
+    so no machine-local folder is involved."""
     model = load_model(model_path)
+    console_checkpoint = console_checkpoint or f"{checkpoint.rstrip('/')}-console-{uuid.uuid4().hex}"
 
     def scored() -> DataFrame:
         stream = read_topic_stream(spark, topic, starting, max_per_trigger)
