@@ -76,6 +76,20 @@ def unmatched_rainfall(crops: DataFrame, rain: DataFrame) -> DataFrame:
     return crops.join(rain.select(*JOIN_KEYS), JOIN_KEYS, "left_anti")
 
 
+def rainfall_coverage(crops: DataFrame, rain: DataFrame) -> DataFrame:
+    """Per crop state: how many of its crop years have a rainfall row and
+    how many do not. Both sides are first reduced to distinct state-years
+    (combined map-side), so a state holding most rows stays one small group."""
+    crop_years = crops.select(*JOIN_KEYS).distinct()
+    rain_years = rain.select(*JOIN_KEYS).distinct().withColumn("_matched", F.lit(1))
+    joined = crop_years.join(rain_years, JOIN_KEYS, "left")
+    return joined.groupBy("state").agg(
+        F.count("*").alias("crop_years"),
+        F.count("_matched").alias("matched_years"),
+        F.count(F.when(F.col("_matched").isNull(), 1)).alias("missing_years"),
+    )
+
+
 def with_soil_indices(joined: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
     """Adds soil_moisture_index and soil_quality_index from the rainfall
     columns and a keyed hash of each row, so copies of a row agree."""

@@ -157,6 +157,12 @@ def unmatched_rainfall_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return en.unmatched_rainfall(crops, _rain(spark, tables_dir)).select(*LONG_COLUMNS)
 
 
+def rainfall_state_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state of the history rows: crop years with and without rainfall."""
+    crops = en.normalize_state(_long_from_history(spark, tables_dir))
+    return en.rainfall_coverage(crops, _rain(spark, tables_dir))
+
+
 def soil_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two soil indices of every joined row, before incomplete rows go."""
     joined = join_rainfall_left(spark, tables_dir)
