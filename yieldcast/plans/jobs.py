@@ -29,7 +29,10 @@ from yieldcast.operators.model import (
 from yieldcast.operators.partitioning import spread
 from yieldcast.operators.payloads import json_text_map, key_inventory, text_fields
 from yieldcast.operators.reshape import (
+    AREA_SUFFIX,
     ID_FIELDS,
+    PRODUCTION_SUFFIX,
+    YIELD_SUFFIX,
     Family,
     drop_incomplete,
     keep_positive,
@@ -47,10 +50,17 @@ def history_families(messages: DataFrame) -> list[Family]:
     """The complete crop families named by the keys of any history message.
 
     One light pass that reads only the keys; its result (the key names) is
-    the schema of the reshape. Raises when no family is complete.
+    the schema of the reshape. Only keys with a family suffix reach the
+    Spark driver, so stray keys in the messages cannot grow what is
+    collected. Raises when no family is complete.
     """
     text = spread(messages.select(F.col("value").cast("string").alias("json")))
-    return usable_families([r["key"] for r in key_inventory(text).collect()])
+    keys = key_inventory(text).filter(
+        F.col("key").endswith(AREA_SUFFIX)
+        | F.col("key").endswith(PRODUCTION_SUFFIX)
+        | F.col("key").endswith(YIELD_SUFFIX)
+    )
+    return usable_families([r["key"] for r in keys.collect()])
 
 
 def crop_long_from_messages(messages: DataFrame, families: list[Family] | None = None) -> DataFrame:
