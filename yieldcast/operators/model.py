@@ -2,7 +2,7 @@
 evaluation and storage, all on MLlib.
 
 Each estimator fits with one distributed aggregate (label counts, feature
-moments, the normal equations) whose small result reaches the driver; rows
+moments, the normal equations) whose small result reaches the Spark driver; rows
 never do.
 """
 

@@ -99,6 +99,17 @@ def stream_to_table(sdf: DataFrame, path: str, checkpoint: str, trigger: dict |
     return _apply_trigger(writer, trigger).start()
 
 
+def drain(query: StreamingQuery, timeout: float | None = None) -> bool:
+    """Waits for a query to end; False (after stopping it) on timeout."""
+    if timeout is None:
+        query.awaitTermination()
+        return True
+    if query.awaitTermination(timeout):
+        return True
+    query.stop()
+    return False
+
+
 @dataclass
 class ScoringQueries:
     """The two independent sink queries of the scoring stream."""
@@ -107,9 +118,12 @@ class ScoringQueries:
     table: StreamingQuery
 
     def wait(self, timeout: float | None = None) -> None:
+        """Waits for both queries to end (a drain with ``availableNow``);
+        stops them and raises ``TimeoutError`` when ``timeout`` runs out."""
         for q in (self.table, self.console):
-            if q is not None:
-                q.awaitTermination(timeout) if timeout else q.awaitTermination()
+            if q is not None and not drain(q, timeout):
+                self.stop()
+                raise TimeoutError(f"streaming query {q.name or q.id} still running after {timeout} s")
 
     def stop(self) -> None:
         for q in (self.console, self.table):
