@@ -25,9 +25,9 @@ text_rows AS (
 ),
 typed AS (
   SELECT state, district, TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(trim(year, ' '), '\.[0-9]+$', ''), '[+-]?[0-9]+') THEN regexp_replace(trim(year, ' '), '\.[0-9]+$', '') END AS INTEGER) AS year, crop,
-         CASE WHEN regexp_full_match(trim(area, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(area, ' ') AS DOUBLE) END AS area,
-         CASE WHEN regexp_full_match(trim(production, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(production, ' ') AS DOUBLE) END AS production,
-         CASE WHEN regexp_full_match(trim(yield, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(yield, ' ') AS DOUBLE) END AS yield
+         CASE WHEN regexp_full_match(trim(area, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(area, ' ') AS DOUBLE) END AS area,
+         CASE WHEN regexp_full_match(trim(production, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(production, ' ') AS DOUBLE) END AS production,
+         CASE WHEN regexp_full_match(trim(yield, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(yield, ' ') AS DOUBLE) END AS yield
   FROM text_rows
 ),
 long_rows AS (
@@ -38,8 +38,8 @@ long_rows AS (
 ),
 rain AS (
   SELECT lower(trim(states_uts, ' ')) AS state, TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(trim(year, ' '), '\.[0-9]+$', ''), '[+-]?[0-9]+') THEN regexp_replace(trim(year, ' '), '\.[0-9]+$', '') END AS INTEGER) AS year,
-         CASE WHEN regexp_full_match(trim(jun, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(jun, ' ') AS DOUBLE) END AS jun, CASE WHEN regexp_full_match(trim(jul, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(jul, ' ') AS DOUBLE) END AS jul, CASE WHEN regexp_full_match(trim(aug, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(aug, ' ') AS DOUBLE) END AS aug, CASE WHEN regexp_full_match(trim(sep, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(sep, ' ') AS DOUBLE) END AS sep,
-         CASE WHEN regexp_full_match(trim(annual, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(annual, ' ') AS DOUBLE) END AS annual_rainfall
+         CASE WHEN regexp_full_match(trim(jun, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(jun, ' ') AS DOUBLE) END AS jun, CASE WHEN regexp_full_match(trim(jul, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(jul, ' ') AS DOUBLE) END AS jul, CASE WHEN regexp_full_match(trim(aug, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(aug, ' ') AS DOUBLE) END AS aug, CASE WHEN regexp_full_match(trim(sep, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(sep, ' ') AS DOUBLE) END AS sep,
+         CASE WHEN regexp_full_match(trim(annual, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(annual, ' ') AS DOUBLE) END AS annual_rainfall
   FROM rainfall_monthly
 ),
 seasonal AS (

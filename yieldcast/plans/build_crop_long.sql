@@ -25,9 +25,9 @@ text_rows AS (
 ),
 typed AS (
   SELECT state, district, TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(trim(year, ' '), '\.[0-9]+$', ''), '[+-]?[0-9]+') THEN regexp_replace(trim(year, ' '), '\.[0-9]+$', '') END AS INTEGER) AS year, crop,
-         CASE WHEN regexp_full_match(trim(area, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(area, ' ') AS DOUBLE) END AS area,
-         CASE WHEN regexp_full_match(trim(production, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(production, ' ') AS DOUBLE) END AS production,
-         CASE WHEN regexp_full_match(trim(yield, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(yield, ' ') AS DOUBLE) END AS yield
+         CASE WHEN regexp_full_match(trim(area, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(area, ' ') AS DOUBLE) END AS area,
+         CASE WHEN regexp_full_match(trim(production, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(production, ' ') AS DOUBLE) END AS production,
+         CASE WHEN regexp_full_match(trim(yield, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(yield, ' ') AS DOUBLE) END AS yield
   FROM text_rows
 ),
 long_rows AS (
