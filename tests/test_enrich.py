@@ -85,3 +85,10 @@ def test_state_match_report(spark):
     rain = spark.createDataFrame([("A",), ("B",)], "states_uts string")
     got = {tuple(r) for r in en.state_match(crops, rain).collect()}
     assert got == {("a", True, True), ("\ta", True, False), ("b", False, True)}
+
+
+def test_soil_indices_take_any_uniform_column(spark, crops, rain_raw):
+    joined = en.join_rainfall(en.normalize_state(crops), en.rainfall_seasonal(rain_raw), "inner")
+    fixed = en.with_soil_indices(joined, moisture_u=F.lit(0.5), quality_u=F.lit(0.5))
+    got = {(r["year"], r["soil_moisture_index"], r["soil_quality_index"]) for r in fixed.collect()}
+    assert got == {(2000, 0.85, 0.55), (2001, None, 0.517)}  # 2001 lacks July

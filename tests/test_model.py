@@ -96,3 +96,21 @@ def test_baseline_predictions_cover_held_out_rows(spark, sf0001):
     preds = fit.predictions()
     assert preds.count() == fit.test.count()
     assert preds.filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_stage_functions_fit_on_training_rows(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("b", 2.0, 4.0), ("a", 3.0, 7.0)], "crop string, x double, yield double")
+    idx = md.index_category(df)
+    assert idx.labels == ["a", "b"]
+    raw = md.assemble_features(idx.transform(df), ["x", "crop_index"])
+    scaler = md.standardize(raw)
+    assert list(scaler.mean) == pytest.approx([2.0, 1 / 3])
+    lr = md.fit_linear(scaler.transform(raw))
+    assert lr.intercept == pytest.approx(13 / 3)
+
+
+def test_split_without_keys_uses_random_split(spark):
+    df = spark.range(1000)
+    train, test = md.split_train_test(df, keys=None)
+    assert train.count() + test.count() == 1000
+    assert train.join(test, "id").count() == 0

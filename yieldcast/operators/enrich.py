@@ -10,7 +10,7 @@ splits skewed crop partitions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldcast.functions.columns import (
@@ -90,16 +90,17 @@ def rainfall_coverage(crops: DataFrame, rain: DataFrame) -> DataFrame:
     )
 
 
-def with_soil_indices(joined: DataFrame, key: list[str] = ROW_KEY) -> DataFrame:
+def with_soil_indices(joined: DataFrame, key: list[str] = ROW_KEY,
+                      moisture_u: Column | None = None, quality_u: Column | None = None) -> DataFrame:
     """Adds soil_moisture_index and soil_quality_index from the rainfall
-    columns and a keyed hash of each row, so copies of a row agree."""
+    columns and a number on [0, 1) per index. By default that number is a
+    keyed hash of each row, so copies of a row and re-runs agree; pass
+    ``F.rand()`` columns for fresh noise on every run."""
+    mu = moisture_u if moisture_u is not None else keyed_uniform(MOISTURE_SALT, *key)
+    qu = quality_u if quality_u is not None else keyed_uniform(QUALITY_SALT, *key)
     return joined.withColumn(
-        "soil_moisture_index",
-        soil_moisture_index("kharif_rainfall", keyed_uniform(MOISTURE_SALT, *key)),
-    ).withColumn(
-        "soil_quality_index",
-        soil_quality_index("annual_rainfall", keyed_uniform(QUALITY_SALT, *key)),
-    )
+        "soil_moisture_index", soil_moisture_index("kharif_rainfall", mu)
+    ).withColumn("soil_quality_index", soil_quality_index("annual_rainfall", qu))
 
 
 def enrich(crops: DataFrame, rain: DataFrame) -> DataFrame:

@@ -13,9 +13,15 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    StandardScaler,
+    StandardScalerModel,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,30 +53,38 @@ def with_split(df: DataFrame, share: float = TRAIN_SHARE, salt: str = SPLIT_SALT
 
 
 def split_train_test(df: DataFrame, share: float = TRAIN_SHARE, salt: str = SPLIT_SALT,
-                     keys: Sequence[str] = SPLIT_KEY) -> tuple[DataFrame, DataFrame]:
-    """Disjoint training and test rows that together hold every row."""
+                     keys: Sequence[str] | None = SPLIT_KEY) -> tuple[DataFrame, DataFrame]:
+    """Disjoint training and test rows that together hold every row.
+
+    With ``keys`` a row trains when its keyed hash is below ``share``; with
+    ``keys=None`` Spark's ``randomSplit`` seeded by ``salt`` is used instead,
+    whose sides depend on the input's partitioning.
+    """
+    if keys is None:
+        train, test = df.randomSplit([share, 1.0 - share], seed=int(salt))
+        return train, test
     u = keyed_uniform(salt, *keys)
     return df.filter(u < F.lit(share)), df.filter(~(u < F.lit(share)))
 
 
-def index_category(col: str = "crop", unseen: str = "keep", out: str = "crop_index") -> StringIndexer:
+def crop_indexer(col: str = "crop", unseen: str = "keep", out: str = "crop_index") -> StringIndexer:
     """Numbers labels 0..k-1 by descending training frequency, ties in
     ascending order; an unseen or null label fails (``"error"``) or gets k
-    (``"keep"``). Fit it on the training rows."""
+    (``"keep"``)."""
     return StringIndexer(inputCol=col, outputCol=out, handleInvalid=unseen, stringOrderType="frequencyDesc")
 
 
-def assemble_features(cols: Sequence[str], out: str = "raw_features") -> VectorAssembler:
+def feature_assembler(cols: Sequence[str], out: str = "raw_features") -> VectorAssembler:
     """Packs the columns, in order, into one vector; a null or NaN fails."""
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
 
 
-def standardize(col: str = "raw_features", out: str = "features") -> StandardScaler:
+def feature_scaler(col: str = "raw_features", out: str = "features") -> StandardScaler:
     """(x - mean) / sample stddev with training statistics; constant gives 0."""
     return StandardScaler(inputCol=col, outputCol=out, withMean=True, withStd=True)
 
 
-def fit_linear(label: str = LABEL, features: str = "features") -> LinearRegression:
+def least_squares(label: str = LABEL, features: str = "features") -> LinearRegression:
     """Ordinary least squares with an intercept and no penalty."""
     return LinearRegression(
         featuresCol=features,
@@ -87,6 +101,26 @@ def fit_linear(label: str = LABEL, features: str = "features") -> LinearRegressi
     )
 
 
+def index_category(train: DataFrame, col: str = "crop", unseen: str = "keep") -> StringIndexerModel:
+    """The crop numbering fitted on the training rows (one counting pass)."""
+    return crop_indexer(col, unseen).fit(train)
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "raw_features") -> DataFrame:
+    """Adds the ordered feature vector ``out``."""
+    return feature_assembler(cols, out).transform(df)
+
+
+def standardize(train: DataFrame, col: str = "raw_features", out: str = "features") -> StandardScalerModel:
+    """The scaler fitted on the training vectors (one moments pass)."""
+    return feature_scaler(col, out).fit(train)
+
+
+def fit_linear(train: DataFrame, label: str = LABEL, features: str = "features") -> LinearRegressionModel:
+    """Least squares fitted on the training rows (normal equations, one pass)."""
+    return least_squares(label, features).fit(train)
+
+
 def yield_pipeline(features: Sequence[str], unseen: str = "keep", label: str = LABEL) -> Pipeline:
     """Crop index -> raw feature vector -> standardised vector -> least squares.
 
@@ -98,10 +132,10 @@ def yield_pipeline(features: Sequence[str], unseen: str = "keep", label: str = L
     """
     return Pipeline(
         stages=[
-            index_category("crop", unseen),
-            assemble_features(features),
-            standardize(),
-            fit_linear(label),
+            crop_indexer("crop", unseen),
+            feature_assembler(features),
+            feature_scaler(),
+            least_squares(label),
         ]
     )
 

@@ -109,24 +109,26 @@ def build_crop_enriched(crop_long: DataFrame, rain_raw: DataFrame, path: str) ->
     return read_table(spark, path)
 
 
-def train_enriched(enriched: DataFrame, model_path: str | None = None) -> Fit:
+def train_enriched(enriched: DataFrame, model_path: str | None = None,
+                   features: list[str] = ENRICHED_FEATURES) -> Fit:
     """The eight-feature model over rows with positive yield, trained on the
     hashed 80% and saved (when ``model_path`` is given) as fitted: no refit."""
     train, test = split_train_test(keep_positive(enriched))
-    model = fit_yield_model(train, ENRICHED_FEATURES, unseen="keep")
+    model = fit_yield_model(train, features, unseen="keep")
     if model_path:
         save_model(model, model_path)
-    return Fit(model, train, test, list(ENRICHED_FEATURES), model_path)
+    return Fit(model, train, test, list(features), model_path)
 
 
-def train_baseline(crop_long: DataFrame, model_path: str | None = None) -> Fit:
+def train_baseline(crop_long: DataFrame, model_path: str | None = None,
+                   features: list[str] = BASELINE_FEATURES) -> Fit:
     """The four-feature model over all long rows (no label filter), where a
     held-out crop unseen in training fails scoring."""
     train, test = split_train_test(crop_long)
-    model = fit_yield_model(train, BASELINE_FEATURES, unseen="error")
+    model = fit_yield_model(train, features, unseen="error")
     if model_path:
         save_model(model, model_path)
-    return Fit(model, train, test, list(BASELINE_FEATURES), model_path)
+    return Fit(model, train, test, list(features), model_path)
 
 
 @dataclass(frozen=True)
