@@ -15,6 +15,7 @@ RAIN_COLS = ["states_uts", "year", "jun", "jul", "aug", "sep", "annual"]
 
 @pytest.fixture
 def rain_raw(spark):
+    # made-up rainfall rows for the test
     rows = [
         (" NORTH ", "2000", "100", "200", "300", "150", "1200"),
         ("North", "2001", "100", "NA", "300", "150", "1100"),
@@ -25,6 +26,7 @@ def rain_raw(spark):
 
 @pytest.fixture
 def crops(spark):
+    # made-up long crop rows for the test
     rows = [
         ("North", "Alder", 2000, "RICE", 100.0, 200.0, 2000.0),
         ("North", "Alder", 2000, "PEARL MILLET", 50.0, 40.0, 800.0),

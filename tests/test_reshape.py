@@ -18,6 +18,7 @@ HEADER = [
     "sugarcane_area_1000_ha", "sugarcane_production_1000_tons", "sugarcane_yield_kg_ha",
     "fruits_area_1000_ha",
 ]
+# made-up crop rows for the test, with the dirty cells the rules must handle
 ROWS = [
     ("North", "Alder", "2000", "100", "200", "2000", "50", "40", "800", "1", "2", "3", "7"),
     ("North", "Birch", "2000.0", "80", None, "1500", "0", "0", "0", "1", "2", "3", "3"),

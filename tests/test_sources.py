@@ -11,6 +11,7 @@ from yieldcast.workspace import fresh_path
 
 
 def test_csv_round_trip_keeps_text_exactly(spark):
+    # made-up cells for the test: quotes, commas, tabs, a line break, nulls
     rows = [
         (' Orika, "North" ', "1990.0", "NA", None),
         ("\tState", " 12 ", "", "x\ny"),
