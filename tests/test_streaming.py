@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import subprocess
+import sys
 import time
+from pathlib import Path
 
 import pytest
 from yieldcast.operators.model import load_model
@@ -128,3 +132,36 @@ def test_latest_skips_the_backlog(spark):
         .trigger(availableNow=True).start()
     q.awaitTermination(300)
     assert spark.read.schema(TOPIC_SCHEMA).parquet(sink).count() == 3
+
+
+CONSOLE_SCRIPT = """
+import sys
+from pyspark.sql import SparkSession
+from yieldcast.operators.model import load_model
+from yieldcast.sources.topic import Topic, read_topic_stream
+from yieldcast.streaming.scoring import score_readings, stream_to_console
+model_path, topic_path, checkpoint = sys.argv[1:4]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false").getOrCreate())
+spark.sparkContext.setLogLevel("ERROR")
+scored = score_readings(load_model(model_path), read_topic_stream(spark, Topic.folder(topic_path), "earliest"))
+stream_to_console(scored, checkpoint, {"availableNow": True}).awaitTermination(300)
+spark.stop()
+"""
+
+
+def test_console_sink_prints_cells_untruncated(spark, model_path):
+    # a made-up reading whose crop name is longer than a truncated cell
+    long_crop = "RICE-" + "X" * 60
+    now = dt.datetime.now(dt.timezone.utc)
+    value = json.dumps({**GOOD, "crop": long_crop}).encode()
+    topic = Topic.folder(fresh_path(spark, "test-readings"))
+    append_messages(spark.createDataFrame([(0, 1, now, None, value)], TOPIC_SCHEMA), topic)
+    root = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join([str(root), os.environ.get("PYTHONPATH", "")])}
+    run = subprocess.run(
+        [sys.executable, "-c", CONSOLE_SCRIPT, model_path, topic.path, fresh_path(spark, "test-console")],
+        capture_output=True, text=True, timeout=600, env=env, cwd=str(root),
+    )
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert long_crop in run.stdout
