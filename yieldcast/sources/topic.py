@@ -142,18 +142,24 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, topic: Topic, starting: str = "earliest") -> DataFrame:
-    """Bounded scan of every retained message, re-published copies included."""
+def read_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
+               min_partitions: int | None = None) -> DataFrame:
+    """Bounded scan of every retained message, re-published copies included.
+
+    ``min_partitions`` splits Kafka partitions into more Spark tasks, for
+    topics with few partitions and many messages.
+    """
     if topic.is_kafka:
-        raw = (
+        reader = (
             spark.read.format("kafka")
             .options(**topic._kafka_options())
             .option("subscribe", topic.name)
             .option("startingOffsets", starting)
             .option("endingOffsets", "latest")
-            .load()
         )
-        return _from_kafka(raw)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
+        return _from_kafka(reader.load())
     return spark.read.schema(TOPIC_SCHEMA).parquet(topic.path)
 
 
@@ -162,6 +168,7 @@ def read_topic_stream(
     topic: Topic,
     starting: str = "latest",
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribes to a topic as a stream.
 
@@ -169,7 +176,8 @@ def read_topic_stream(
     offset) skips the backlog; ``"earliest"`` replays it. A folder topic has
     no offsets, so there "latest" keeps messages whose producer time is not
     before the moment the stream was defined. ``max_per_trigger`` bounds a
-    micro-batch (Kafka offsets or folder files).
+    micro-batch (Kafka offsets or folder files); ``min_partitions`` splits
+    Kafka partitions into more tasks.
     """
     if topic.is_kafka:
         reader = (
@@ -180,6 +188,8 @@ def read_topic_stream(
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return _from_kafka(reader.load())
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_per_trigger:
