@@ -140,3 +140,14 @@ def test_yield_inconsistencies_flag_only_large_departures(spark):
                                      "area double, production double, yield double")
     got = {r["crop"]: r["ratio"] for r in rs.yield_inconsistencies(df).collect()}
     assert got == {"WHEAT": 100.0, "MAIZE": 0.0}
+
+
+def test_family_keys_differing_only_in_case_are_both_used(spark):
+    # made-up messages whose family prefixes differ only in case
+    a = ('{"state_name": "A", "dist_name": "d", "year": "2001", "rice_area_1000_ha": "1",'
+         ' "rice_production_1000_tons": "2", "rice_yield_kg_per_ha": "2000"}')
+    b = ('{"state_name": "B", "dist_name": "e", "year": "2002", "Rice_area_1000_ha": "3",'
+         ' "Rice_production_1000_tons": "6", "Rice_yield_kg_per_ha": "2000"}')
+    df = spark.createDataFrame([(a.encode(),), (b.encode(),)], "value binary")
+    rows = sorted(tuple(r) for r in jobs.crop_long_from_messages(df).collect())
+    assert rows == [("A", "d", 2001, "RICE", 1.0, 2.0, 2000.0), ("B", "e", 2002, "RICE", 3.0, 6.0, 2000.0)]
