@@ -10,7 +10,10 @@ def spread(df: DataFrame) -> DataFrame:
     when its scan yields fewer partitions than that, so per-row parsing uses
     every core. A large input already splits into at least that many
     partitions and is returned unchanged, without a shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan as it is
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)

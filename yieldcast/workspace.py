@@ -16,7 +16,14 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up in local mode if unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # a remote (Spark Connect) session: only its configuration is visible
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if current:
+            return current.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if current:
         return current.rstrip("/")
