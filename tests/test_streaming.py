@@ -16,6 +16,7 @@ from yieldcast.operators.model import load_model
 from yieldcast.plans import catalog
 from yieldcast.sources.topic import TOPIC_SCHEMA, Topic, append_messages, read_topic_stream
 from yieldcast.streaming.scoring import (
+    drain_observed,
     observed_total,
     score_readings,
     start_scoring,
@@ -93,6 +94,14 @@ def test_unseen_and_missing_crops_share_the_extra_index(spark, model_path):
     assert by_crop["QUINOA"] != by_crop["RICE"]
 
 
+def test_observed_counts_cover_every_micro_batch(spark, model_path):
+    topic = _topic(spark, copies=5, files=5)
+    scored = score_readings(load_model(model_path), read_topic_stream(spark, topic, "earliest", max_per_trigger=1))
+    q = stream_to_table(scored, fresh_path(spark, "test-sink"), fresh_path(spark, "test-ckpt"), {"availableNow": True})
+    totals = drain_observed(q, 300)
+    assert totals == {"invalid_messages": 5 * (len(_variants()) - VALID), "valid_messages": 5 * VALID}
+
+
 def test_restart_from_checkpoint_adds_no_duplicates(spark, model_path):
     topic = _topic(spark, copies=6, files=6)
     sink, ckpt = fresh_path(spark, "test-sink"), fresh_path(spark, "test-ckpt")

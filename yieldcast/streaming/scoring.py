@@ -8,6 +8,7 @@ share a batch. Invalid readings are dropped and counted through
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -173,6 +174,39 @@ def observed_total(query: StreamingQuery, metric: str = METRIC_NAME) -> dict[str
     return totals
 
 
+def drain_observed(query: StreamingQuery, timeout: float | None = None,
+                   metric: str = METRIC_NAME, poll_seconds: float = 0.1) -> dict[str, int]:
+    """Waits for a query to end and sums its observed metric over every
+    micro-batch. Progress reports are polled while the query runs and kept
+    by batch id, so none is lost to the bounded progress history; stops the
+    query and raises ``TimeoutError`` when ``timeout`` runs out, and raises
+    the query's own error if it failed."""
+    per_batch: dict[int, dict[str, int]] = {}
+    deadline = time.monotonic() + timeout if timeout else None
+
+    def sweep() -> None:
+        for p in query.recentProgress:
+            row = (p.observedMetrics or {}).get(metric)
+            if row is not None:
+                per_batch[p.batchId] = {k: int(v) for k, v in row.asDict().items()}
+
+    while query.isActive:
+        sweep()
+        if deadline is not None and time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"streaming query {query.name or query.id} still running after {timeout} s")
+        time.sleep(poll_seconds)
+    sweep()
+    error = query.exception()
+    if error is not None:
+        raise error
+    totals: dict[str, int] = {}
+    for counts in per_batch.values():
+        for k, v in counts.items():
+            totals[k] = totals.get(k, 0) + v
+    return totals
+
+
 def rows_written(query: StreamingQuery) -> int:
     """Rows the query's sink received, summed over recent progress reports."""
     return sum(int(p.sink.numOutputRows) for p in query.recentProgress if p.sink.numOutputRows >= 0)
