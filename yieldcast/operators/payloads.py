@@ -66,12 +66,12 @@ def parse_json_inferred(df: DataFrame, col: str = "json") -> DataFrame:
     """One text column per key seen in any message, sorted by name.
 
     The key names are gathered first (one small aggregate whose result is
-    the schema); then each message's map is projected onto them, with null
-    for a key it lacks.
+    the schema); then each message is parsed once against a struct of those
+    names as text, with null for a key it lacks. Keys match in exact case,
+    so keys that differ only in case stay separate columns.
     """
     names = sorted(r["key"] for r in key_inventory(df, col).collect())
-    parsed = df.select(json_text_map(col).alias("_m"))
-    return parsed.select(*[F.col("_m").getItem(k).alias(k) for k in names])
+    return df.select(text_fields(col, names).alias("_d")).select("_d.*")
 
 
 def parse_json_typed(
