@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -27,18 +29,37 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _quoted(text: str) -> str:
+    return '"' + text.replace('"', '""') + '"'
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes one headed UTF-8 CSV file set: every value quoted, inner quotes
-    doubled, a null as an empty unquoted field. Replaces what is at ``path``."""
+    """Writes a headed UTF-8 CSV file set, replacing what is at ``path``:
+    every value and header name quoted with inner quotes doubled, and a null
+    as an empty unquoted field (it reads back as null). Each file starts
+    with the header, so the write runs in as many tasks as ``df`` has
+    partitions.
+
+    Lines are built with column expressions because the CSV writer's
+    quote-everything mode would quote nulls too.
+    """
+    header = ",".join(_quoted(c) for c in df.columns)
+    cells = [
+        F.coalesce(
+            F.concat(F.lit('"'), F.replace(F.col(f"`{c}`").cast("string"), F.lit('"'), F.lit('""')), F.lit('"')),
+            F.lit(""),
+        )
+        for c in df.columns
+    ]
+    lines = df.select(F.concat_ws(",", *cells).alias("value"))
+
+    def header_first(batches):
+        yield pd.DataFrame({"value": [header]})
+        yield from batches
+
     (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", None)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
+        lines.mapInPandas(header_first, "value string")
+        .write.mode("overwrite")
+        .option("lineSep", "\n")
+        .text(path)
     )
