@@ -56,3 +56,12 @@ def test_kafka_topic_options():
     }
     folder = Topic.folder("/shared/topics/history-1/")
     assert not folder.is_kafka and folder.name == "history-1"
+
+
+def test_csv_text_quotes_values_and_leaves_nulls_bare(spark):
+    # made-up cells for the test
+    df = spark.createDataFrame([('say "hi", then go', None, "")], "`a b` string, c string, d string")
+    path = fresh_path(spark, "test-csv")
+    write_csv(df.coalesce(1), path)
+    lines = [r[0] for r in spark.read.text(path).collect()]
+    assert lines == ['"a b","c","d"', '"say ""hi"", then go",,""']
