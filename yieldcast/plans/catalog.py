@@ -179,17 +179,19 @@ def build_crop_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.build_crop_long(_history(spark, tables_dir), fresh_path(spark, "crop_long"))
 
 
-def _enriched_path(spark: SparkSession, tables_dir: str, messages: DataFrame | None = None) -> str:
+def _enriched_path(spark: SparkSession, tables_dir: str, messages: DataFrame | None = None,
+                   families: list[rs.Family] | None = None) -> str:
     msgs = messages if messages is not None else _history(spark, tables_dir)
-    long_rows = jobs.build_crop_long(msgs, fresh_path(spark, "crop_long"))
+    long_rows = jobs.build_crop_long(msgs, fresh_path(spark, "crop_long"), families)
     rain_raw = table(spark, tables_dir, "rainfall_monthly")
     path = fresh_path(spark, "crop_enriched")
     jobs.build_crop_enriched(long_rows, rain_raw, path)
     return path
 
 
-def _enriched_table(spark: SparkSession, tables_dir: str, messages: DataFrame | None = None) -> DataFrame:
-    return read_table(spark, _enriched_path(spark, tables_dir, messages))
+def _enriched_table(spark: SparkSession, tables_dir: str, messages: DataFrame | None = None,
+                    families: list[rs.Family] | None = None) -> DataFrame:
+    return read_table(spark, _enriched_path(spark, tables_dir, messages, families))
 
 
 def build_crop_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +216,9 @@ def build_crop_enriched_from_csv(spark: SparkSession, tables_dir: str) -> DataFr
     """The enriched table as the daily refresh builds it: from the crop file
     published once to a new topic."""
     topic = _published_history(spark, tables_dir)
-    return _enriched_table(spark, tables_dir, read_topic(spark, topic))
+    # every published message carries every column of the crop file as a key
+    families = rs.usable_families(table(spark, tables_dir, "crop_stats").columns)
+    return _enriched_table(spark, tables_dir, read_topic(spark, topic), families)
 
 
 def overwrite_crop_long_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,12 +91,16 @@ def crop_long_from_wide(wide: DataFrame) -> DataFrame:
     return drop_incomplete(unpivot_families(wide, typed=True))
 
 
-def build_crop_long(messages: DataFrame, path: str) -> DataFrame:
+def build_crop_long(messages: DataFrame, path: str, families: list[Family] | None = None) -> DataFrame:
     """Writes the long rows of all history messages to ``path``, replacing
     any earlier table, and returns the stored table. Fails, before writing,
-    when no message names a complete crop family."""
+    when no message names a complete crop family.
+
+    Pass ``families`` when the messages' keys are known in advance (a topic
+    just published from a file with that header) to skip the key pass.
+    """
     spark = messages.sparkSession
-    write_table(crop_long_from_messages(messages), path)
+    write_table(crop_long_from_messages(messages, families), path)
     return read_table(spark, path)
 
 
@@ -193,7 +197,9 @@ def full_refresh(
     run_id = uuid.uuid4().hex
     topic = history or layout.history_topic(run_id)
     publish_json(crop_wide, topic, nulls_as_empty=True, fresh=True)
-    long_rows = build_crop_long(read_topic(spark, topic), layout.crop_long)
+    # every published message carries every column of the file as a key
+    families = usable_families(crop_wide.columns)
+    long_rows = build_crop_long(read_topic(spark, topic), layout.crop_long, families)
     enriched = build_crop_enriched(long_rows, rain_raw, layout.crop_enriched)
     fit = train_enriched(enriched, layout.model)
     metrics = fit.metrics()
