@@ -114,3 +114,19 @@ def test_split_without_keys_uses_random_split(spark):
     train, test = md.split_train_test(df, keys=None)
     assert train.count() + test.count() == 1000
     assert train.join(test, "id").count() == 0
+
+
+def test_error_by_crop_matches_pandas(spark, sf0001):
+    preds = catalog.enriched_test_predictions(spark, sf0001).toPandas()
+    preds["e"] = preds["yield"] - preds["prediction"]
+    want = preds.groupby("crop").agg(
+        rows=("e", "size"),
+        rmse=("e", lambda e: float(np.sqrt((e * e).mean()))),
+        mae=("e", lambda e: float(e.abs().mean())),
+        mean_yield=("yield", "mean"),
+    )
+    got = catalog.enriched_error_by_crop(spark, sf0001).toPandas().set_index("crop").sort_index()
+    assert list(got.index) == list(want.index)
+    assert (got["rows"].values == want["rows"].values).all()
+    for col in ("rmse", "mae", "mean_yield"):
+        assert np.allclose(got[col].values, want[col].values, rtol=1e-9)

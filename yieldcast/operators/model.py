@@ -178,6 +178,19 @@ def evaluate(predictions: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+def evaluate_by(predictions: DataFrame, group: str = "crop", label: str = LABEL) -> DataFrame:
+    """Held-out error per group: rows, RMSE, MAE and mean label. One grouped
+    aggregate, combined map-side, so a group holding most rows stays cheap."""
+    y = F.col(label)
+    e = y - F.col("prediction")
+    return predictions.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg(y).alias(f"mean_{label}"),
+    )
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Stores the fitted pipeline, replacing what is at ``path``."""
     model.write().overwrite().save(path)

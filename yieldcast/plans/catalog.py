@@ -289,6 +289,12 @@ def enriched_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     return fit.predictions().select("state", "district", "year", "crop", "yield", "prediction")
 
 
+def enriched_error_by_crop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the enriched model per crop: rows, RMSE, MAE and mean
+    yield, to see which crops the shared crop-rank slope serves poorly."""
+    return md.evaluate_by(enriched_fit(spark, tables_dir, save=False).predictions(), "crop")
+
+
 def preview_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Any ten held-out rows with crop, yield and prediction, in no order."""
     return rs.preview(enriched_test_predictions(spark, tables_dir), 10, ["crop", "yield", "prediction"])
