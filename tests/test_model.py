@@ -65,10 +65,10 @@ def test_enriched_fit_equals_direct_least_squares(spark, sf0001):
     y = np.array([r["yield"] for r in rows])
     design = np.column_stack([x, np.ones(len(x))])
     beta, *_ = np.linalg.lstsq(design, y, rcond=None)
-    test_rows = md.feature_arrays(fit.model, fit.test).select("features").collect()
-    xt = np.column_stack([np.array([r["features"] for r in test_rows]), np.ones(len(test_rows))])
+    scored = fit.predictions().select(vector_to_array("raw_features").alias("x"), "prediction").collect()
+    xt = np.column_stack([np.array([r["x"] for r in scored]), np.ones(len(scored))])
     expected = xt @ beta
-    got = np.array([r["prediction"] for r in fit.predictions().select("prediction").collect()])
+    got = np.array([r["prediction"] for r in scored])
     assert np.allclose(got, expected, rtol=1e-6, atol=1e-6 * np.abs(y).max())
     coef = {r["term"]: r["coefficient"] for r in md.coefficients(spark, fit.model, md.ENRICHED_FEATURES).collect()}
     assert coef["intercept"] == pytest.approx(y.mean(), rel=1e-9)
@@ -130,3 +130,33 @@ def test_error_by_crop_matches_pandas(spark, sf0001):
     assert (got["rows"].values == want["rows"].values).all()
     for col in ("rmse", "mae", "mean_yield"):
         assert np.allclose(got[col].values, want[col].values, rtol=1e-9)
+
+
+def test_baseline_fit_equals_direct_least_squares(spark, sf0001):
+    fit = catalog.baseline_fit(spark, sf0001, save=False)
+    rows = md.feature_arrays(fit.model, fit.train).select("features", "yield").collect()
+    x = np.column_stack([np.array([r["features"] for r in rows]), np.ones(len(rows))])
+    y = np.array([r["yield"] for r in rows])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    scored = fit.predictions().select(vector_to_array("raw_features").alias("x"), "prediction").collect()
+    xt = np.array([r["x"] for r in scored])
+    expected = np.column_stack([xt, np.ones(len(xt))]) @ beta
+    got = np.array([r["prediction"] for r in scored])
+    assert np.allclose(got, expected, rtol=1e-6, atol=1e-6 * np.abs(y).max())
+    coef = {r["term"]: r["coefficient"] for r in md.coefficients(spark, fit.model, md.BASELINE_FEATURES).collect()}
+    assert list(coef) == [*md.BASELINE_FEATURES, "intercept"]
+    assert coef["intercept"] == pytest.approx(y.mean(), rel=1e-9)
+
+
+def test_previews_are_sub_multisets(spark, sf0001):
+    from collections import Counter
+
+    full = Counter(map(repr, map(tuple, catalog.build_crop_long(spark, sf0001).collect())))
+    peek = Counter(map(repr, map(tuple, catalog.preview_crop_long(spark, sf0001).collect())))
+    assert sum(peek.values()) == min(10, sum(full.values()))
+    assert not peek - full
+    preds = catalog.enriched_test_predictions(spark, sf0001).select("crop", "yield", "prediction")
+    allp = Counter(map(repr, map(tuple, preds.collect())))
+    peekp = Counter(map(repr, map(tuple, catalog.preview_test_predictions(spark, sf0001).collect())))
+    assert sum(peekp.values()) == min(10, sum(allp.values()))
+    assert not peekp - allp
