@@ -65,3 +65,29 @@ def test_csv_text_quotes_values_and_leaves_nulls_bare(spark):
     write_csv(df.coalesce(1), path)
     lines = [r[0] for r in spark.read.text(path).collect()]
     assert lines == ['"a b","c","d"', '"say ""hi"", then go",,""']
+
+
+def test_refresh_job_runs_from_the_command_line(spark, sf0001, tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    from yieldcast.sources.topic import append_messages
+
+    readings = Topic.folder(fresh_path(spark, "test-readings"))
+    append_messages(spark.read.parquet(f"{sf0001}/field_readings.parquet"), readings)
+    root = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join([str(root), os.environ.get("PYTHONPATH", "")])}
+    run = subprocess.run(
+        [sys.executable, str(root / "yieldcast/plans/refresh_job.py"),
+         "--crop-file", f"{sf0001}/crop_stats.parquet",
+         "--rainfall-file", f"{sf0001}/rainfall_monthly.parquet",
+         "--root", str(tmp_path / "refresh"), "--readings-folder", readings.path,
+         "--starting", "earliest", "--drain", "--no-console"],
+        capture_output=True, text=True, timeout=900, env=env, cwd=str(root),
+    )
+    assert run.returncode == 0, run.stderr[-3000:]
+    assert "held-out rmse=" in run.stdout
+    scored = spark.read.parquet(str(tmp_path / "refresh" / "predictions"))
+    assert scored.count() > 0

@@ -189,10 +189,15 @@ def full_refresh(
     trigger: dict | None = None,
     starting: str = "latest",
     console: bool = True,
+    running: ScoringQueries | None = None,
 ) -> Refresh:
     """The daily refresh: publish the crop file to a new history topic,
     rebuild the long and enriched tables from it, retrain and save the
-    model, then (re)start the scoring stream over ``readings``."""
+    model, then (re)start the scoring stream over ``readings``.
+
+    ``running`` is the scoring stream of an earlier refresh; it is stopped
+    once the new model is saved, and the new stream resumes from the same
+    checkpoint when ``layout`` is the same."""
     layout = layout or RefreshLayout(fresh_path(spark, "refresh"))
     run_id = uuid.uuid4().hex
     topic = history or layout.history_topic(run_id)
@@ -204,6 +209,8 @@ def full_refresh(
     fit = train_enriched(enriched, layout.model)
     metrics = fit.metrics()
     scoring = None
+    if running is not None:
+        running.stop()
     if readings is not None:
         scoring = start_scoring(
             spark,
