@@ -102,6 +102,14 @@ def unpivot_families(
     evaluates each cell's cast once, even when a later filter tests it.
     """
     fams = list(families) if families is not None else usable_families(wide.columns)
+    measures = [c for f in fams for c in (f.area_column, f.production_column, f.yield_column)]
+    # identifying fields once per wide row, before the explode multiplies rows
+    base = wide.select(
+        _q("state_name").alias("state"),
+        _q("dist_name").alias("district"),
+        _year(_q("year"), typed).alias("year"),
+        *[_q(c) for c in dict.fromkeys(measures)],
+    )
     entries = [
         F.struct(
             F.lit(f.crop).alias("crop"),
@@ -111,12 +119,7 @@ def unpivot_families(
         )
         for f in fams
     ]
-    ids = [
-        _q("state_name").alias("state"),
-        _q("dist_name").alias("district"),
-        _year(_q("year"), typed).alias("year"),
-    ]
-    return wide.select(*ids, F.inline(F.array(*entries)))
+    return base.select("state", "district", "year", F.inline(F.array(*entries)))
 
 
 def message_families(m: Column, typed: bool = False) -> Column:
