@@ -49,3 +49,12 @@ def test_key_inventory_aggregates_before_the_shuffle(spark, sf0001):
     text = plan(pl.key_inventory(catalog.decode_history_payloads(spark, sf0001)))
     tree = text.split("(1) ")[0]
     assert re.search(r"Exchange[^\n]*\n[\s:]*\+- HashAggregate", tree), tree
+
+
+def test_scoring_parses_each_reading_once(spark, sf0001):
+    from yieldcast.streaming.scoring import check_readings
+
+    parsed = pl.parse_readings(catalog.table(spark, sf0001, "field_readings"))
+    for mode in ("drop", "error"):
+        text = plan(check_readings(parsed, on_invalid=mode, observe=False))
+        assert text.count("from_json(") == 1, mode

@@ -31,6 +31,11 @@ def check_readings(parsed: DataFrame, on_invalid: str = "drop", observe: bool =
     ``on_invalid="drop"`` removes invalid readings, counted as
     ``invalid_messages`` and ``valid_messages`` of the ``readings`` metric;
     ``"error"`` fails the query at the first invalid one.
+
+    Each reading passes through an outer generator as a one-element array
+    (none when dropped), and the filter tests a marker the generator emits.
+    A plain filter on ``valid`` would be pushed below the parse, where Spark
+    re-parses the JSON once per tested field.
     """
     if on_invalid not in ("drop", "error"):
         raise ValueError("on_invalid is 'drop' or 'error'")
@@ -40,12 +45,15 @@ def check_readings(parsed: DataFrame, on_invalid: str = "drop", observe: bool =
             F.count(F.when(~F.col("valid"), 1)).alias("invalid_messages"),
             F.count(F.when(F.col("valid"), 1)).alias("valid_messages"),
         )
+    cols = [c for c in parsed.columns if c != "valid"]
+    row = F.array(F.struct(F.lit(True).alias("_kept"), *[F.col(f"`{c}`") for c in cols]))
     if on_invalid == "error":
         stop = F.raise_error(F.lit("invalid field reading: a measure or the year is missing, mistyped or NaN"))
-        keep = F.when(F.col("valid"), F.lit(True)).otherwise(stop.cast("boolean"))
+        chosen = F.when(F.col("valid"), row).otherwise(stop)
     else:
-        keep = F.col("valid")
-    return parsed.filter(keep).drop("valid")
+        chosen = F.when(F.col("valid"), row)
+    out = parsed.select(F.inline_outer(chosen))
+    return out.filter(F.col("_kept").isNotNull()).drop("_kept")
 
 
 def score_readings(model: PipelineModel, messages: DataFrame, on_invalid: str = "drop",
