@@ -246,7 +246,7 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_fit(spark: SparkSession, tables_dir: str, save: bool = True) -> md.Fit:
     """Trains the enriched model from the history topic and rainfall file."""
     path = fresh_path(spark, "model-enriched") if save else None
-    return jobs.train_enriched(_enriched_table(spark, tables_dir), path)
+    return jobs.train_enriched(_enriched_table(spark, tables_dir), path, split_path=fresh_path(spark, "split"))
 
 
 def train_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,7 +304,7 @@ def baseline_fit(spark: SparkSession, tables_dir: str, save: bool = True) -> md.
     """Trains the four-feature model on the stored long rows."""
     long_rows = build_crop_long(spark, tables_dir)
     path = fresh_path(spark, "model-baseline") if save else None
-    return jobs.train_baseline(long_rows, path)
+    return jobs.train_baseline(long_rows, path, split_path=fresh_path(spark, "split"))
 
 
 def train_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,7 +322,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     the held-out rows there."""
     enriched_path = _enriched_path(spark, tables_dir)
     model_path = fresh_path(spark, "model-enriched")
-    jobs.train_enriched(read_table(spark, enriched_path), model_path)
+    jobs.train_enriched(read_table(spark, enriched_path), model_path, split_path=fresh_path(spark, "split"))
     other = spark.newSession()
     loaded = md.load_model(model_path)
     _, test = md.split_train_test(rs.keep_positive(read_table(other, enriched_path)))

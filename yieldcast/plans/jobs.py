@@ -25,6 +25,7 @@ from yieldcast.operators.model import (
     fit_yield_model,
     save_model,
     split_train_test,
+    with_split,
 )
 from yieldcast.operators.partitioning import spread
 from yieldcast.operators.payloads import json_text_map, key_inventory, text_fields
@@ -113,11 +114,26 @@ def build_crop_enriched(crop_long: DataFrame, rain_raw: DataFrame, path: str) ->
     return read_table(spark, path)
 
 
+def stored_split(rows: DataFrame, path: str | None) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows by the keyed hash. With ``path`` the rows are
+    written once with ``is_train`` and both sides read back from there, so
+    the hash is computed once per row instead of once per pass over it."""
+    if path is None:
+        return split_train_test(rows)
+    write_table(with_split(rows), path)
+    stored = read_table(rows.sparkSession, path)
+    return (
+        stored.filter(F.col("is_train")).drop("is_train"),
+        stored.filter(~F.col("is_train")).drop("is_train"),
+    )
+
+
 def train_enriched(enriched: DataFrame, model_path: str | None = None,
-                   features: list[str] = ENRICHED_FEATURES) -> Fit:
+                   features: list[str] = ENRICHED_FEATURES, split_path: str | None = None) -> Fit:
     """The eight-feature model over rows with positive yield, trained on the
-    hashed 80% and saved (when ``model_path`` is given) as fitted: no refit."""
-    train, test = split_train_test(keep_positive(enriched))
+    hashed 80% and saved (when ``model_path`` is given) as fitted: no refit.
+    ``split_path`` stores the split first (see :func:`stored_split`)."""
+    train, test = stored_split(keep_positive(enriched), split_path)
     model = fit_yield_model(train, features, unseen="keep")
     if model_path:
         save_model(model, model_path)
@@ -125,10 +141,10 @@ def train_enriched(enriched: DataFrame, model_path: str | None = None,
 
 
 def train_baseline(crop_long: DataFrame, model_path: str | None = None,
-                   features: list[str] = BASELINE_FEATURES) -> Fit:
+                   features: list[str] = BASELINE_FEATURES, split_path: str | None = None) -> Fit:
     """The four-feature model over all long rows (no label filter), where a
     held-out crop unseen in training fails scoring."""
-    train, test = split_train_test(crop_long)
+    train, test = stored_split(crop_long, split_path)
     model = fit_yield_model(train, features, unseen="error")
     if model_path:
         save_model(model, model_path)
@@ -149,6 +165,10 @@ class RefreshLayout:
     def crop_enriched(self) -> str:
         return f"{self.root}/crop_enriched"
 
+    @property
+    def split(self) -> str:
+        return f"{self.root}/split"
+
     @property
     def model(self) -> str:
         return f"{self.root}/model"
@@ -206,7 +226,7 @@ def full_refresh(
     families = usable_families(crop_wide.columns)
     long_rows = build_crop_long(read_topic(spark, topic), layout.crop_long, families)
     enriched = build_crop_enriched(long_rows, rain_raw, layout.crop_enriched)
-    fit = train_enriched(enriched, layout.model)
+    fit = train_enriched(enriched, layout.model, split_path=layout.split)
     metrics = fit.metrics()
     scoring = None
     if running is not None:
