@@ -58,3 +58,15 @@ def test_scoring_parses_each_reading_once(spark, sf0001):
     for mode in ("drop", "error"):
         text = plan(check_readings(parsed, on_invalid=mode, observe=False))
         assert text.count("from_json(") == 1, mode
+
+
+def test_spread_shuffles_only_inputs_with_too_few_partitions(spark):
+    from yieldcast.operators.partitioning import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert "Exchange" in plan(spread_out)
