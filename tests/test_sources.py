@@ -91,3 +91,12 @@ def test_refresh_job_runs_from_the_command_line(spark, sf0001, tmp_path):
     assert "held-out rmse=" in run.stdout
     scored = spark.read.parquet(str(tmp_path / "refresh" / "predictions"))
     assert scored.count() > 0
+
+
+def test_file_row_counts(spark):
+    from yieldcast.sources.tables import file_row_counts, read_table, write_table
+
+    path = fresh_path(spark, "test-table")
+    write_table(spark.range(0, 30, 1, 3), path)
+    counts = sorted(r["rows"] for r in file_row_counts(read_table(spark, path)).collect())
+    assert counts == [10, 10, 10]

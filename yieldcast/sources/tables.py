@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -13,3 +14,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> None:
     """Replaces the whole, unpartitioned Parquet dataset at ``path``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def file_row_counts(df: DataFrame) -> DataFrame:
+    """Rows per data file of a scanned table: a small-files report (for a
+    streaming sink, read through its manifest, one file per micro-batch
+    task). Counted with a grouped aggregate, one partial row per file and
+    task."""
+    return df.groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
