@@ -151,3 +151,17 @@ def test_family_keys_differing_only_in_case_are_both_used(spark):
     df = spark.createDataFrame([(a.encode(),), (b.encode(),)], "value binary")
     rows = sorted(tuple(r) for r in jobs.crop_long_from_messages(df).collect())
     assert rows == [("A", "d", 2001, "RICE", 1.0, 2.0, 2000.0), ("B", "e", 2002, "RICE", 3.0, 6.0, 2000.0)]
+
+
+def test_publishing_the_file_keeps_its_long_rows(spark, sf0001):
+    """Long rows of the published file equal the direct reshape with every
+    null cell read as an empty string."""
+    from collections import Counter
+
+    wide = spark.read.parquet(f"{sf0001}/crop_stats.parquet")
+    topic = Topic.folder(fresh_path(spark, "test-topic"))
+    publish_json(wide, topic, nulls_as_empty=True)
+    via = jobs.crop_long_from_messages(read_topic(spark, topic))
+    direct = jobs.crop_long_from_wide(wide.fillna(""))
+    bag = lambda df: Counter(map(repr, map(tuple, df.collect())))
+    assert bag(via) == bag(direct)
