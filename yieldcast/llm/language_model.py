@@ -8,8 +8,8 @@ added and the shorter context is tried.
 
 The automaton of a whole corpus fits no machine, so documents are dealt into
 blocks of bounded size, each with the part of the automaton that its own texts can
-reach. A block counts its n-grams, the counts are added up by n-gram, and only
-totals that differ from a block's own counts are sent back to it.
+reach. A block counts its n-grams, the counts are added up by n-gram, and the
+totals are sent back to it.
 """
 
 from __future__ import annotations
@@ -49,10 +49,26 @@ def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], END), words.offsets + np.arange(len(words.offsets))
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted keys; buckets are equal ranges of the hash."""
-    limits = np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
-    return np.append(np.searchsorted(keys, limits), len(keys))
+def deal_keys(keys: np.ndarray, buckets: int) -> tuple[list[bytes], np.ndarray]:
+    """Sorted hashes by bucket, in five bytes each, and where each bucket begins.
+
+    Buckets are equal ranges of the hash. Within one, the leading 40 bits of the
+    distance from its lower end tell hashes apart.
+    """
+    limits = [(k << 64) // buckets for k in range(buckets)]
+    cuts = np.append(np.searchsorted(keys, np.array(limits, np.uint64)), len(keys))
+    spare = np.uint64(max(0, ((1 << 64) // buckets).bit_length() - 40))
+    packed = []
+    for low, a, b in zip(limits, cuts, cuts[1:]):
+        short = (keys[a:b] - np.uint64(low)) >> spare
+        packed.append(short.astype(np.uint32).tobytes() + (short >> np.uint64(32)).astype(np.uint8).tobytes())
+    return packed, cuts
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """The shortened hashes of one bucket."""
+    n = len(packed) // 5
+    return np.frombuffer(packed, np.uint32, n) | np.frombuffer(packed, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32)
 
 
 def training_totals(docs: DataFrame, blocks: int) -> Totals:
@@ -61,14 +77,12 @@ def training_totals(docs: DataFrame, blocks: int) -> Totals:
     def distinct(batches):
         for part in slices(batches, size=BLOCK_BYTES):
             tokens, _ = read_tokens(part.column("text"))
-            keys = np.unique(tokens)
-            cuts = _by_bucket(keys, blocks)
-            rows = [keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+            rows, _ = deal_keys(np.unique(tokens), blocks)
             sizes = [len(tokens)] + [0] * (blocks - 1)
             yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())], ["bucket", "tokens", "keys"])
 
     def merge(table: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]))
+        keys = np.unique(np.concatenate([unpack_keys(x.as_py()) for x in table["keys"]]))
         return pa.table({"tokens": [sum(table["tokens"].to_pylist())], "vocabulary": [len(keys)]})
 
     parts = docs.where("train").select("text").mapInArrow(distinct, "bucket int, tokens long, keys binary")
@@ -86,8 +100,7 @@ def _block_counts(table: pa.Table, order: int):
     place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
     grams = [ngrams(tokens, offsets, k)[0] for k in range(1, order + 1)]
     keys, number = np.unique(np.concatenate(grams), return_inverse=True)
-    ends, at, known = [], 0, np.zeros(0, bool)
-    weights = []
+    ends, at, weights = [], 0, []
     for k, own in enumerate(grams):
         where = np.flatnonzero(place >= k)
         end = np.full(len(tokens), -1)
@@ -95,7 +108,7 @@ def _block_counts(table: pa.Table, order: int):
         ends.append(end)
         weights.append(train[where])
         at += len(own)
-    counts = np.bincount(number, np.concatenate([known, *weights]), len(keys)).astype(np.int64)
+    counts = np.bincount(number, np.concatenate(weights), len(keys)).astype(np.int64)
     return keys, counts, ends, offsets
 
 
@@ -116,36 +129,34 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         keys, counts, _, _ = _block_counts(table, order)
-        cuts = _by_bucket(keys, blocks)
-        spans = list(zip(cuts, cuts[1:]))
+        packed, cuts = deal_keys(keys, blocks)
         return pa.table(
             {
                 "bucket": pa.array(range(blocks), pa.int32()),
                 "block": pa.array([table["block"][0].as_py()] * blocks, pa.int32()),
-                "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+                "keys": pa.array(packed, pa.binary()),
+                "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
             }
         )
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
+        keys = [unpack_keys(x.as_py()) for x in table["keys"]]
         counts = [np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]
-        every, number = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(number, np.concatenate(counts), len(every)).astype(np.int64)
-        replies, at = [], 0
-        for own_keys, own in zip(keys, counts, strict=True):
-            found = sums[number[at : at + len(own)]]
-            other = found != own
-            replies.append((own_keys[other].tobytes(), found[other].tobytes()))
-            at += len(own)
-        return pa.table({"block": table["block"], "keys": pa.array([x for x, _ in replies], pa.binary()), "totals": pa.array([x for _, x in replies], pa.binary())})
+        _, number = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(number, np.concatenate(counts)).astype(np.int64)[number]
+        cuts = np.cumsum([0, *map(len, counts)])
+        # numbers that fit 32 bits compress to about a byte
+        kind = np.uint32 if sums.max(initial=0) < 1 << 32 else np.int64
+        found = [sums[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:])]
+        width = pa.array([np.dtype(kind).itemsize] * len(found), pa.int32())
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "width": width, "totals": pa.array(found, pa.binary())})
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return SCORES.empty_table()
-        keys, counts, ends, offsets = _block_counts(table, order)
-        for own, found in zip(replies["keys"], replies["totals"], strict=True):
-            counts[np.searchsorted(keys, np.frombuffer(own.as_py(), np.uint64))] = np.frombuffer(found.as_py(), np.int64)
+        _, _, ends, offsets = _block_counts(table, order)
+        rows = replies.sort_by("bucket").to_pylist()
+        counts = np.concatenate([np.frombuffer(r["totals"], f"u{r['width']}").astype(np.int64) for r in rows])
         base, own = walk(counts, ends, totals)
         known = counts[ends[0]] > 0
         first = offsets[:-1]
@@ -154,7 +165,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2) -> DataFrame:
         return pa.Table.from_arrays([table["doc_id"].cast(pa.int64()), *map(pa.array, columns)], schema=SCORES)
 
     counted = dealt.groupBy("block").applyInArrow(count, "bucket int, block int, keys binary, counts binary")
-    replies = counted.groupBy("bucket").applyInArrow(add_up, "block int, keys binary, totals binary")
+    replies = counted.groupBy("bucket").applyInArrow(add_up, "block int, bucket int, width int, totals binary")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, schema)
 
