@@ -59,14 +59,20 @@ def test_no_documents_and_no_training(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
 
 
-def test_probabilities_of_the_next_word_add_up_to_one(spark):
-    known = ["a b a c a b", "b a"]
-    words = ["a", "b", "c", None, "something never seen"]
-    texts = [(t, True) for t in known]
-    prefix = expected(texts, "a", 2)[4] - math.log10(0.5)  # any constant
-    # P(word | a) over all known words and one unseen word
-    total = Counter(w for t in known for w in tokens(t))
-    pairs = Counter(p for t in known for p in zip(tokens(t), tokens(t)[1:]))
-    share = float(lm.failure_share(np.array(total["a"])))
-    low = {w: (total[w] + 1) / (sum(total.values()) + len(total) + 1) for w in words}
-    assert prefix and sum((1 - share) * pairs["a", w] / total["a"] + share * low[w] for w in words) == pytest.approx(1)
+def test_probabilities_of_the_next_word_add_up_to_one():
+    texts = [("a b a c a b", True), ("b a", True)]
+    # what "a" adds to the score of each continuation, over all known tokens and one unseen
+    start = expected(texts, "a", 2)[4]
+    words = ["a", "b", "c", "unseen"]
+    end = 10 ** (start - expected(texts, "a", 1)[4] + single(texts, None))
+    total = end
+    for w in words:
+        whole = expected(texts, f"a {w}", 2)[4]
+        closing = expected(texts, f"{w}", 2)[4] - single(texts, w)
+        total += 10 ** (whole - single(texts, "a") - closing)
+    assert total == pytest.approx(1)
+
+
+def single(texts, word):
+    counts = Counter(w for text, _ in texts for w in tokens(text))
+    return math.log10((counts[word] + 1) / (sum(counts.values()) + len(counts) + 1))

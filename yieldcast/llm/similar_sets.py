@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -147,21 +148,23 @@ def verify(pairs: DataFrame, texts: DataFrame, n: int, check: Check) -> DataFram
     return both.select("a", "b", "text", "other").mapInArrow(compare, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, steps: int | None = None) -> DataFrame:
     """``node`` and ``group``, the smallest node it is linked with, directly or not.
 
     Every node takes the smallest group among its neighbours, then the group of
-    its group, until nothing changes. Each round is stored.
+    its group, until nothing changes. Each round is stored. With ``steps`` it
+    stops after so many rounds; equal groups are then still linked, but linked nodes
+    may have different ones.
     """
     edges = stored(links.union(links.select("b", "a")).distinct(), "links")
     groups = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("group")), "groups")
-    while True:
+    for step in itertools.count(1):
         near = edges.join(groups.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("group").alias("near"))
         lower = groups.join(near, "node").select("node", F.col("group").alias("was"), F.least("group", "near").alias("group"))
         heads = groups.select(F.col("node").alias("group"), F.col("group").alias("head"))
         moved = stored(lower.join(heads, "group").select("node", "was", F.least("group", "head").alias("group")), "groups")
         groups = moved.select("node", "group")
-        if moved.where("was <> group").isEmpty():
+        if step == steps or moved.where("was <> group").isEmpty():
             return groups
 
 
@@ -191,7 +194,7 @@ def group_similar(texts: DataFrame, sets: DataFrame, n: int, percent: int, check
         pairs = stored(pairs.select(*ends).distinct().join(tested, ["a", "b"], "left_anti"), "candidates")
         found = stored(verify(pairs, own, n, check), "similar-pairs")
         tested, links = tested.union(pairs), links.union(found)
-        groups = components(links)
+        groups = components(links, None if last else 1)
     return groups
 
 
