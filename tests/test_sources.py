@@ -14,13 +14,13 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     # made-up cells for the test: quotes, commas, tabs, a line break, nulls
     rows = [
         (' Orika, "North" ', "1990.0", "NA", None),
-        ("\tState", " 12 ", "", "x\ny"),
+        ("\tState", " 12 ", "", "x\n\ny"),
         ("Zürich", "1", "2", "3"),
     ]
     df = spark.createDataFrame(rows, "`States/UTs` string, `YEAR` string, `JUN (mm)` string, note string")
     path = fresh_path(spark, "test-csv")
-    write_csv(df.coalesce(1), path)
-    back = read_csv(spark, path)
+    write_csv(df.repartition(3), path)
+    back = read_csv(spark, path, multi_line=True)
     assert back.columns == df.columns
     got = sorted(tuple(r) for r in back.collect())
     # an empty field reads back as null, like a null

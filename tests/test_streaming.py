@@ -12,12 +12,14 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+
 from yieldcast.operators.model import load_model
 from yieldcast.plans import catalog
 from yieldcast.sources.topic import TOPIC_SCHEMA, Topic, append_messages, read_topic_stream
 from yieldcast.streaming.scoring import (
     drain_observed,
-    observed_total,
+    drain_observed,
     score_readings,
     start_scoring,
     stream_to_table,
@@ -81,14 +83,14 @@ def test_stream_equals_batch_and_drops_invalid(spark, model_path):
                       trigger={"availableNow": True}, console=False)
     q.wait(300)
     streamed = spark.read.parquet(sink)
-    batch = score_readings(load_model(model_path), _messages(spark), observe=False)
+    batch = score_readings(load_model(spark, model_path), _messages(spark), observe=False)
     assert streamed.count() == VALID
     assert _rows(streamed) == _rows(batch)
-    assert observed_total(q.table) == {"invalid_messages": len(_variants()) - VALID, "valid_messages": VALID}
+    assert drain_observed(q.table) == {"invalid_messages": len(_variants()) - VALID, "valid_messages": VALID}
 
 
 def test_unseen_and_missing_crops_share_the_extra_index(spark, model_path):
-    scored = score_readings(load_model(model_path), _messages(spark), observe=False).collect()
+    scored = score_readings(load_model(spark, model_path), _messages(spark), observe=False).collect()
     by_crop = {r["crop"]: r["prediction"] for r in scored}
     assert by_crop["QUINOA"] == by_crop[None]
     assert by_crop["QUINOA"] != by_crop["RICE"]
@@ -96,7 +98,7 @@ def test_unseen_and_missing_crops_share_the_extra_index(spark, model_path):
 
 def test_observed_counts_cover_every_micro_batch(spark, model_path):
     topic = _topic(spark, copies=5, files=5)
-    scored = score_readings(load_model(model_path), read_topic_stream(spark, topic, "earliest", max_per_trigger=1))
+    scored = score_readings(load_model(spark, model_path), read_topic_stream(spark, topic, "earliest", max_per_trigger=1))
     q = stream_to_table(scored, fresh_path(spark, "test-sink"), fresh_path(spark, "test-ckpt"), {"availableNow": True})
     totals = drain_observed(q, 300)
     assert totals == {"invalid_messages": 5 * (len(_variants()) - VALID), "valid_messages": 5 * VALID}
@@ -117,13 +119,13 @@ def test_restart_from_checkpoint_adds_no_duplicates(spark, model_path):
     first.stop()
     second = run()
     second.awaitTermination(300)
-    batch = score_readings(load_model(model_path), _messages(spark, 6), observe=False)
+    batch = score_readings(load_model(spark, model_path), _messages(spark, 6), observe=False)
     assert _rows(spark.read.parquet(sink)) == _rows(batch)
 
 
 def test_strict_mode_stops_the_query(spark, model_path):
     topic = _topic(spark)
-    scored = score_readings(load_model(model_path), read_topic_stream(spark, topic, "earliest"), on_invalid="error")
+    scored = score_readings(load_model(spark, model_path), read_topic_stream(spark, topic, "earliest"), on_invalid="error")
     q = stream_to_table(scored, fresh_path(spark, "test-sink"), fresh_path(spark, "test-ckpt"),
                         {"availableNow": True})
     with pytest.raises(Exception):
@@ -143,6 +145,22 @@ def test_latest_skips_the_backlog(spark):
     assert spark.read.schema(TOPIC_SCHEMA).parquet(sink).count() == 3
 
 
+def test_latest_gets_late_messages_and_those_sent_while_stopped(spark, model_path):
+    topic = _topic(spark)
+    sink, ckpt = fresh_path(spark, "test-sink"), fresh_path(spark, "test-ckpt")
+
+    def run():
+        start_scoring(spark, model_path, topic, sink, ckpt, trigger={"availableNow": True}, console=False).wait(300)
+        return spark.read.schema("prediction double").parquet(sink).count()
+
+    assert run() == 0  # all there is came before the first start
+    time.sleep(0.01)
+    # sent while the query is stopped, with producer times long past
+    late = _messages(spark).withColumn("msg_time", F.lit(dt.datetime(2001, 1, 1)))
+    append_messages(late, topic)
+    assert run() == VALID
+
+
 CONSOLE_SCRIPT = """
 import sys
 from pyspark.sql import SparkSession
@@ -153,7 +171,7 @@ model_path, topic_path, checkpoint = sys.argv[1:4]
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false").getOrCreate())
 spark.sparkContext.setLogLevel("ERROR")
-scored = score_readings(load_model(model_path), read_topic_stream(spark, Topic.folder(topic_path), "earliest"))
+scored = score_readings(load_model(spark, model_path), read_topic_stream(spark, Topic.folder(topic_path), "earliest"))
 stream_to_console(scored, checkpoint, {"availableNow": True}).awaitTermination(300)
 spark.stop()
 """

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. Anything else ('NA', '', '1,234.5') is null.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A decimal integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # One trailing fraction, as in '1990.0', removed before an integer cast.
-TRAILING_FRACTION = r"\.[0-9]+$"
+TRAILING_FRACTION = r"\.[0-9]+\z"
 
 # The monsoon (kharif) months, summed into kharif_rainfall.
 KHARIF_MONTHS = ("jun", "jul", "aug", "sep")
@@ -90,9 +90,3 @@ def soil_moisture_index(kharif: str | Column, u: Column) -> Column:
 def soil_quality_index(annual: str | Column, u: Column) -> Column:
     """round(annual_rainfall / 3000 + 0.3 * u, 3), halves away from zero."""
     return F.round(_col(annual) / F.lit(3000.0) + u * F.lit(0.3), 3)
-
-
-def is_present(c: str | Column, numeric: bool = True) -> Column:
-    """True when the value is neither null nor, for numbers, NaN."""
-    col = _col(c)
-    return col.isNotNull() & ~F.isnan(col) if numeric else col.isNotNull()

@@ -111,7 +111,8 @@ def enrich(crops: DataFrame, rain: DataFrame) -> DataFrame:
     join is inner: the optimizer cannot remove a left join on its own here.
     """
     joined = join_rainfall(crops, rain, how="inner")
-    return with_soil_indices(joined).select(*ENRICHED_COLUMNS).dropna(how="any")
+    given = [c for c in ENRICHED_COLUMNS if c in joined.columns]
+    return with_soil_indices(joined.dropna(how="any", subset=given)).select(*ENRICHED_COLUMNS)
 
 
 def state_spellings(crop_wide: DataFrame, rain_raw: DataFrame) -> DataFrame:

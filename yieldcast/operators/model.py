@@ -196,8 +196,9 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """Reads a saved pipeline in the given session."""
+    return PipelineModel.read().session(spark).load(path)
 
 
 def feature_arrays(model: PipelineModel, df: DataFrame, scaled: bool = False) -> DataFrame:

@@ -85,8 +85,16 @@ def parse_json_typed(
     JSON, a non-object or a null payload give all fields null.
     """
     keep = keep or []
-    parsed = df.select(*[F.col(c) for c in keep], F.from_json(F.col(col), schema).alias("_d"))
-    return parsed.select(*[F.col(c) for c in keep], *[F.col(f"_d.{f.name}") for f in schema.fields])
+    parsed = df.select(*[F.col(c) for c in keep], F.from_json(F.col(col), schema, {"allowSingleQuotes": "false"}).alias("_d"))
+    return parsed.select(*[F.col(c) for c in keep], *[_finite(f).alias(f.name) for f in schema.fields])
+
+
+def _finite(field: T.StructField) -> Column:
+    """A parsed field; an infinite number, which JSON doesn't have, is null."""
+    value = F.col(f"_d.{field.name}")
+    if not isinstance(field.dataType, T.DoubleType):
+        return value
+    return F.when(~value.isin(float("inf"), float("-inf")), value)
 
 
 def reading_is_valid(measures: list[str] = READING_MEASURES) -> Column:

@@ -207,16 +207,6 @@ def keep_positive(df: DataFrame, col: str = "yield") -> DataFrame:
     return df.filter(F.col(col) > 0)
 
 
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Positional union that keeps duplicates."""
-    return reduce(DataFrame.union, dfs)
-
-
-def project(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
-    """Selects, renames and orders columns: output name -> source column or literal Column."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()])
-
-
 def yield_inconsistencies(long_rows: DataFrame, tolerance: float = 2.0) -> DataFrame:
     """Long rows whose yield disagrees with 1000 x production / area by more
     than a factor of ``tolerance`` either way (only rows with positive area

@@ -22,6 +22,7 @@ from yieldcast.operators import model as md
 from yieldcast.operators import payloads as pl
 from yieldcast.operators import reshape as rs
 from yieldcast.plans import jobs
+from yieldcast.sources.csv import plain_headers
 from yieldcast.sources.tables import read_table, write_table
 from yieldcast.sources.topic import Topic, publish_json, read_topic
 from yieldcast.streaming.scoring import score_readings
@@ -324,7 +325,7 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_path = fresh_path(spark, "model-enriched")
     jobs.train_enriched(read_table(spark, enriched_path), model_path, split_path=fresh_path(spark, "split"))
     other = spark.newSession()
-    loaded = md.load_model(model_path)
+    loaded = md.load_model(other, model_path)
     _, test = md.split_train_test(rs.keep_positive(read_table(other, enriched_path)))
     return md.score(loaded, test).select("state", "district", "year", "crop", "yield", "prediction")
 
@@ -332,5 +333,16 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field readings scored as a bounded table with the saved enriched model."""
     fit = enriched_fit(spark, tables_dir)
-    model = md.load_model(fit.path)
+    model = md.load_model(spark, fit.path)
     return score_readings(model, table(spark, tables_dir, "field_readings"), observe=False)
+
+
+def enrich_files(crop_file: DataFrame, rainfall_file: DataFrame) -> DataFrame:
+    """The enriched rows of a crop and a rainfall file as published, under
+    headers such as 'State Name', 'RICE AREA (1000 ha)' and 'States/UTs'. An empty crop
+    cell is empty text, as in the messages of a published file."""
+    spark = crop_file.sparkSession
+    long_path = fresh_path(spark, "crop_long")
+    write_table(jobs.crop_long_from_wide(plain_headers(crop_file).fillna("")), long_path)
+    long_rows = read_table(spark, long_path)
+    return jobs.build_crop_enriched(long_rows, plain_headers(rainfall_file), fresh_path(spark, "crop_enriched"))

@@ -210,6 +210,7 @@ def full_refresh(
     starting: str = "latest",
     console: bool = True,
     running: ScoringQueries | None = None,
+    max_per_trigger: int | None = None,
 ) -> Refresh:
     """The daily refresh: publish the crop file to a new history topic,
     rebuild the long and enriched tables from it, retrain and save the
@@ -217,7 +218,8 @@ def full_refresh(
 
     ``running`` is the scoring stream of an earlier refresh; it is stopped
     once the new model is saved, and the new stream resumes from the same
-    checkpoint when ``layout`` is the same."""
+    checkpoint when ``layout`` is the same. ``max_per_trigger`` bounds a
+    micro-batch, and with it what the console brings to the Spark driver."""
     layout = layout or RefreshLayout(fresh_path(spark, "refresh"))
     run_id = uuid.uuid4().hex
     topic = history or layout.history_topic(run_id)
@@ -242,5 +244,6 @@ def full_refresh(
             starting=starting,
             trigger=trigger,
             console=console,
+            max_per_trigger=max_per_trigger,
         )
     return Refresh(long_rows, enriched, fit, metrics, scoring)

@@ -18,13 +18,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldcast.plans.jobs import RefreshLayout, full_refresh
-from yieldcast.sources.csv import read_csv
+from yieldcast.sources.csv import plain_headers, read_csv
 from yieldcast.sources.tables import read_table
 from yieldcast.sources.topic import Topic
 
 
 def _read(spark: SparkSession, path: str, csv: bool) -> DataFrame:
-    return read_csv(spark, path) if csv or path.endswith(".csv") else read_table(spark, path)
+    return plain_headers(read_csv(spark, path)) if csv or path.endswith(".csv") else read_table(spark, path)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -36,7 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--readings-kafka", help="Kafka bootstrap servers of the readings topic")
     ap.add_argument("--readings-topic", default="field_readings", help="Kafka topic of readings")
     ap.add_argument("--readings-folder", help="folder topic of readings instead of Kafka")
-    ap.add_argument("--starting", default="latest", choices=["latest", "earliest"])
+    ap.add_argument("--starting", choices=["latest", "earliest"], help="default: latest, with --drain earliest")
+    ap.add_argument("--max-per-trigger", type=int, help="Kafka offsets or topic files in one micro-batch")
     ap.add_argument("--trigger-seconds", type=int, default=5, help="micro-batch interval")
     ap.add_argument("--drain", action="store_true", help="score what is there, then stop")
     ap.add_argument("--no-console", action="store_true", help="skip the console sink")
@@ -57,7 +58,8 @@ def main(argv: list[str] | None = None) -> None:
         readings,
         layout=RefreshLayout(args.root) if args.root else None,
         trigger=trigger,
-        starting=args.starting,
+        starting=args.starting or ("earliest" if args.drain else "latest"),
+        max_per_trigger=args.max_per_trigger,
         console=not args.no_console,
     )
     metrics = done.metrics.first()

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Reads a headed CSV with every column as a string under its exact header.
 
     Quotes inside quoted fields are doubled; an empty field is null; leading,
     trailing and inner spaces and tabs are kept, so 'NA' stays text for the
     lenient casts downstream. Names with spaces, slashes or parentheses are
-    kept as they are. Fields may span lines.
+    kept as they are. With ``multi_line`` fields may span lines, but each file is
+    then read by a single task.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
@@ -41,7 +43,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     partitions.
 
     Lines are built with column expressions because the CSV writer's
-    quote-everything mode would quote nulls too.
+    quote-everything mode would quote nulls too. The first row of each
+    partition brings the header along.
     """
     header = ",".join(_quoted(c) for c in df.columns)
     cells = [
@@ -51,15 +54,19 @@ def write_csv(df: DataFrame, path: str) -> None:
         )
         for c in df.columns
     ]
-    lines = df.select(F.concat_ws(",", *cells).alias("value"))
+    line = F.concat_ws(",", *cells)
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(line.alias("line"), first.alias("first"))
+    lines = lines.select(F.explode(F.when(F.col("first"), F.array(F.lit(header), "line")).otherwise(F.array("line"))))
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(header,)], "line string")
+    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
-    def header_first(batches):
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
 
-    (
-        lines.mapInPandas(header_first, "value string")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(path)
-    )
+def plain_headers(df: DataFrame) -> DataFrame:
+    """Columns under lower-case names of letters and digits with ``_`` between.
+
+    Published crop and rainfall files have headers such as 'RICE AREA (1000 ha)'
+    and 'States/UTs'; the library's names are these in plain form.
+    """
+    return df.toDF(*[re.sub(r"[^0-9a-z]+", "_", c.lower()).strip("_") for c in df.columns])

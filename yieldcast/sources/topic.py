@@ -169,13 +169,15 @@ def read_topic_stream(
     starting: str = "latest",
     max_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    since: dt.datetime | None = None,
 ) -> DataFrame:
     """Subscribes to a topic as a stream.
 
     ``starting="latest"`` (the default, as for a Kafka consumer without an
     offset) skips the backlog; ``"earliest"`` replays it. A folder topic has
-    no offsets, so there "latest" keeps messages whose producer time is not
-    before the moment the stream was defined. ``max_per_trigger`` bounds a
+    no offsets, so there "latest" keeps the messages whose files were written at
+    or after ``since``, by default the moment the stream is defined; pass the
+    moment of the first start (:func:`first_start`) when restarting a query. ``max_per_trigger`` bounds a
     micro-batch (Kafka offsets or folder files); ``min_partitions`` splits
     Kafka partitions into more tasks.
     """
@@ -196,8 +198,24 @@ def read_topic_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     stream = reader.parquet(topic.path)
     if starting == "latest":
-        since = dt.datetime.now(dt.timezone.utc)
-        stream = stream.filter(F.col("msg_time") >= F.lit(since))
+        since = since or dt.datetime.now(dt.timezone.utc)
+        arrived = F.col("_metadata.file_modification_time")
+        stream = stream.filter(arrived >= F.lit(since)).select(*MESSAGE_COLUMNS)
     elif starting != "earliest":
         raise ValueError("a folder topic starts at 'earliest' or 'latest'")
     return stream
+
+
+def first_start(spark: SparkSession, checkpoint: str) -> dt.datetime:
+    """When the query with this checkpoint was first started.
+
+    The moment is stored beside the checkpoint at the first call, so a restart
+    also gets the messages that arrived while the query was stopped.
+    """
+    path = f"{checkpoint.rstrip('/')}-first-start"
+    try:
+        return dt.datetime.fromisoformat(spark.read.schema("moment string").parquet(path).first().moment)
+    except AnalysisException:
+        now = dt.datetime.now(dt.timezone.utc)
+        spark.createDataFrame([(now.isoformat(),)], "moment string").coalesce(1).write.parquet(path)
+        return now

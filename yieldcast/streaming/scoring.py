@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldcast.operators.model import load_model, score
 from yieldcast.operators.payloads import parse_readings
-from yieldcast.sources.topic import Topic, read_topic_stream
+from yieldcast.sources.topic import Topic, first_start, read_topic_stream
 
 PREDICTION_COLUMNS = ["crop", "area", "production", "annual_rainfall", "soil_moisture_index", "prediction"]
 METRIC_NAME = "readings"
@@ -67,11 +67,6 @@ def score_readings(model: PipelineModel, messages: DataFrame, on_invalid: str =
     return score(model, valid).select(*PREDICTION_COLUMNS)
 
 
-def score_stream(model: PipelineModel, stream: DataFrame, on_invalid: str = "drop") -> DataFrame:
-    """Scores a stream of reading messages; see :func:`score_readings`."""
-    return score_readings(model, stream, on_invalid)
-
-
 def _apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
@@ -157,11 +152,12 @@ def start_scoring(
     as separate queries over the reading topic. Without ``console_checkpoint``
     the console query gets a new folder beside ``checkpoint`` (never reused),
     so no machine-local folder is involved."""
-    model = load_model(model_path)
+    model = load_model(spark, model_path)
+    since = first_start(spark, checkpoint) if starting == "latest" and not topic.is_kafka else None
     console_checkpoint = console_checkpoint or f"{checkpoint.rstrip('/')}-console-{uuid.uuid4().hex}"
 
     def scored() -> DataFrame:
-        stream = read_topic_stream(spark, topic, starting, max_per_trigger)
+        stream = read_topic_stream(spark, topic, starting, max_per_trigger, since=since)
         return score_readings(model, stream, on_invalid)
 
     table = stream_to_table(scored(), sink_path, checkpoint, trigger)
@@ -169,19 +165,6 @@ def start_scoring(
     return ScoringQueries(console=shown, table=table)
 
 
-def observed_total(query: StreamingQuery, metric: str = METRIC_NAME) -> dict[str, int]:
-    """Sums a query's observed metric over its recent progress reports
-    (Spark keeps ``spark.sql.streaming.numRecentProgressUpdates`` of them)."""
-    totals: dict[str, int] = {}
-    for p in query.recentProgress:
-        row = (p.observedMetrics or {}).get(metric)
-        if row is None:
-            continue
-        for k, v in row.asDict().items():
-            totals[k] = totals.get(k, 0) + int(v)
-    return totals
-
-
 def drain_observed(query: StreamingQuery, timeout: float | None = None,
                    metric: str = METRIC_NAME, poll_seconds: float = 0.1) -> dict[str, int]:
     """Waits for a query to end and sums its observed metric over every
@@ -213,8 +196,3 @@ def drain_observed(query: StreamingQuery, timeout: float | None = None,
         for k, v in counts.items():
             totals[k] = totals.get(k, 0) + v
     return totals
-
-
-def rows_written(query: StreamingQuery) -> int:
-    """Rows the query's sink received, summed over recent progress reports."""
-    return sum(int(p.sink.numOutputRows) for p in query.recentProgress if p.sink.numOutputRows >= 0)

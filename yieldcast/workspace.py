@@ -27,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
@@ -39,3 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one output of one run."""
     return f"{shared_dir(spark)}/yieldcast/{name}-{uuid.uuid4().hex}"
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that :func:`fresh_path` named in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
