@@ -47,7 +47,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Assign each document to one of eight shards of near-equal bytes; equal texts stay together."""
-    return sharding.assign_shards(docs, queries.SHARDS, F.xxhash64(queries.TEXT), F.octet_length(queries.TEXT).cast("long") + 1)
+    return sharding.assign_shards(docs, queries.SHARDS, F.xxhash64(queries.whole_text()), F.octet_length(queries.whole_text()).cast("long") + 1)
 
 
 STAGES = [

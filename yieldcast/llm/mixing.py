@@ -16,7 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORDS = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t-\r]+")
+
+def text_words() -> Column:
+    """The lower-case words of ``text``; null counts as empty."""
+    return F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t-\r]+")
 
 
 def fit_domains(sample: DataFrame, slots: int = 1 << 14) -> PipelineModel:
@@ -26,14 +29,14 @@ def fit_domains(sample: DataFrame, slots: int = 1 << 14) -> PipelineModel:
         HashingTF(inputCol="_words", outputCol="features", numFeatures=slots, binary=True),
         NaiveBayes(),
     ]
-    return Pipeline(stages=stages).fit(sample.where("domain is not null").select(WORDS.alias("_words"), "domain"))
+    return Pipeline(stages=stages).fit(sample.where("domain is not null").select(text_words().alias("_words"), "domain"))
 
 
 def add_domains(docs: DataFrame, model: PipelineModel, output: str = "domains") -> DataFrame:
     """Add each document's probabilities by domain as an array, in the order of :func:`domain_names`."""
     names = docs.drop(output).columns
     # only the words go through the model, so other columns can't clash with its own
-    scored = PipelineModel(model.stages[1:]).transform(docs.drop(output).select(F.struct(*names).alias("_row"), WORDS.alias("_words")))
+    scored = PipelineModel(model.stages[1:]).transform(docs.drop(output).select(F.struct(*names).alias("_row"), text_words().alias("_words")))
     return scored.select("_row.*", vector_to_array("probability").alias(output))
 
 

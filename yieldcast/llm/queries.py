@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldcast.llm import bloom, decontaminate, fingerprints, jaccard_join, language_model, line_dedup, mixing, neighbours, quality, sharding, token_counts, toxicity
@@ -20,7 +20,11 @@ DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.17, "es": 0.13}
 GOOD_QUALITY, TOXIC = 0.3, 0.5  # scores from which a document counts as such
 TOKEN_LIMIT = 4096
 SHARDS = 8
-TEXT = F.coalesce("text", F.lit(""))
+
+
+def whole_text() -> Column:
+    """The text, empty where it is null."""
+    return F.coalesce("text", F.lit(""))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,14 +62,14 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     counted = token_counts.count_tokens(docs, counter, TOKEN_LIMIT)
     over = F.col("n_tokens") > TOKEN_LIMIT
-    return counted.select("doc_id", F.octet_length(TEXT).cast("long").alias("n_bytes"), "n_tokens", over.alias("over_limit"), "budget_chars")
+    return counted.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), "n_tokens", over.alias("over_limit"), "budget_chars")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight shards of near-equal bytes; documents of equal text share one."""
     docs = table(spark, tables_dir, "documents")
-    size = F.octet_length(TEXT).cast("long") + 1
-    rows = docs.select("doc_id", size.alias("size"), F.crc32(TEXT).alias("text_crc32"), F.xxhash64(TEXT).alias("same"))
+    size = F.octet_length(whole_text()).cast("long") + 1
+    rows = docs.select("doc_id", size.alias("size"), F.crc32(whole_text()).alias("text_crc32"), F.xxhash64(whole_text()).alias("same"))
     rows = stored(rows, "document-sizes")
     placed = sharding.number_slots(sharding.assign_shards(rows, SHARDS, F.col("same"), F.col("size")), "doc_id")
     return placed.select(
@@ -76,7 +80,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint, and how like it is to that of the next
     document and of the text after a quarter of it was replaced."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", TEXT.alias("text"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", whole_text().alias("text"))
     lexicon = fingerprints.build_lexicon(docs)
     own = docs.withColumn("parts", fingerprints.fingerprint(F.col("text"), lexicon))
     pairs = neighbours.with_next(own, "doc_id", ["text", "parts"])
@@ -114,7 +118,7 @@ def language_rates(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``domain`` (the likeliest), ``rate`` and whole ``copies`` of each document."""
     model = mixing.fit_domains(sample.withColumnRenamed("label", "domain"))
     names = mixing.domain_names(model)
-    scored = mixing.add_domains(docs.select("doc_id", "text", F.size(F.filter(mixing.WORDS, lambda w: w != "")).alias("n_tokens")), model)
+    scored = mixing.add_domains(docs.select("doc_id", "text", F.size(F.filter(mixing.text_words(), lambda w: w != "")).alias("n_tokens")), model)
     scored = stored(scored.select("doc_id", "n_tokens", "domains"), "document-domains")
     rate = mixing.fit_rates(scored, [DOMAIN_WEIGHTS.get(x, 0.0) for x in names], least=1.0)
     likeliest = F.get(F.lit(names), F.array_position("domains", F.array_max("domains")).cast("int") - 1)
