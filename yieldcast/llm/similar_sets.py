@@ -26,24 +26,25 @@ from pyspark.sql import types as T
 
 from yieldcast.llm import bloom
 from yieldcast.llm.tables import stored
-from yieldcast.llm.words import mix, read_words, shingle_sets, slices
+from yieldcast.llm.words import mix, read_words, shingle_sets, slices, sort_within
 
 COUNTERS = 1 << 20
 COUNTER_SLICES = 64
+SINGLE = 7  # steps of the scale for each doubling of a count
 Check = Callable[[np.ndarray, np.ndarray], bool]
 
 
 def token_rarity(texts: DataFrame, n: int) -> np.ndarray:
-    """How frequent tokens are, as the bit length of a count, by slot of a table of fixed size.
+    """How frequent tokens are, on a logarithmic scale, by slot of a table of fixed size.
 
-    A token's slot counts at least the texts that hold it.
+    A token's slot counts at least the texts that hold it; up to ``SINGLE`` that is one text.
     """
     size = COUNTERS // COUNTER_SLICES
 
     def count(batches):
         counts = np.zeros(COUNTERS, np.int64)
         for part in slices(batches):
-            tokens = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(read_words(part.column("text")), n)])
+            tokens, _ = shingle_sets(read_words(part.column("text")), n)
             counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         if counts.any():
             yield _slices(range(COUNTER_SLICES), counts.reshape(-1, size))
@@ -60,54 +61,70 @@ def token_rarity(texts: DataFrame, n: int) -> np.ndarray:
     table = np.zeros((COUNTER_SLICES, size), np.int64)
     for k, counts in sums.collect():
         table[k] = np.frombuffer(counts, np.int64)
-    return np.ceil(np.log2(table.ravel() + 1)).astype(np.uint8)
+    return np.minimum(SINGLE * np.log2(table.ravel() + 1), 255).astype(np.uint8)
 
 
 def _slices(numbers, counts) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.int32()), pa.array([x.tobytes() for x in counts], pa.binary())], ["slice", "counts"])
 
 
-def set_key(tokens: np.ndarray) -> int:
-    """One signed 64-bit number for a sorted token set."""
-    place = np.arange(1, len(tokens) + 1, dtype=np.uint64)
-    return int(mix(mix(tokens + place).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+def set_keys(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One signed 64-bit number for each sorted token set."""
+    place = np.arange(1, len(tokens) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + place.astype(np.uint64)), dtype=np.uint64)])
+    return mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
 
 
-def prefix_length(size: int, percent: int) -> int:
+def parity_bits(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """64 bits for each set; every token flips one, so two sets differ in at least as many tokens as bits."""
+    flips = np.bitwise_xor.accumulate(np.concatenate([np.zeros(1, np.uint64), np.uint64(1) << (tokens >> np.uint64(58))]))
+    return (flips[offsets[1:]] ^ flips[offsets[:-1]]).view(np.int64)
+
+
+def prefix_length(size, percent: int):
     """So many of a set's first tokens must include one it shares with any similar set."""
     return size - -(-percent * size // 100) + 1
 
 
 def describe_sets(texts: DataFrame, n: int, percent: int, rarity: np.ndarray, least: int = 1) -> DataFrame:
-    """Replace ``text`` by ``size`` (of its token set), ``node`` (equal for equal sets) and ``prefix``.
+    """Replace ``text`` by ``size`` (of its token set), ``node`` (equal for equal sets), ``bits`` and ``prefix``.
 
-    Sets with fewer than ``least`` tokens have no node and match nothing.
+    The prefix leaves out tokens that no other text has. They are its first, and
+    ``skipped`` is their number. Sets with fewer than ``least`` tokens have no node
+    and match nothing.
     """
     keys = [x for x in texts.schema.fields if x.name != "text"]
-    own = [T.StructField("size", T.LongType()), T.StructField("node", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType()))]
+    kinds = {"size": T.LongType(), "node": T.LongType(), "bits": T.LongType(), "skipped": T.IntegerType(), "prefix": T.ArrayType(T.LongType())}
+    own = [T.StructField(name, kind) for name, kind in kinds.items()]
 
     def describe(batches):
         for part in slices(batches):
-            sets = shingle_sets(read_words(part.column("text")), n)
-            nodes = [set_key(x) if len(x) >= least else None for x in sets]
-            prefixes = []
-            for tokens, node in zip(sets, nodes, strict=True):
-                if node is None:
-                    prefixes.append(None)
-                    continue
-                order = np.lexsort((tokens, rarity[tokens % np.uint64(COUNTERS)]))
-                prefixes.append(tokens[order[: prefix_length(len(tokens), percent)]].view(np.int64))
-            sizes = pa.array([len(x) for x in sets], pa.int64())
-            columns = [*(part.column(x.name) for x in keys), sizes, pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, [x.name for x in [*keys, *own]])
+            tokens, offsets = shingle_sets(read_words(part.column("text")), n)
+            sizes = np.diff(offsets)
+            used = sizes >= least
+            # the rarity leads, so sorted numbers are in the global order
+            seen = rarity[tokens % np.uint64(COUNTERS)].astype(np.uint64)
+            ranked = seen << np.uint64(56) | tokens >> np.uint64(8)
+            sort_within(ranked, offsets)
+            place = np.arange(len(tokens)) - np.repeat(offsets[:-1], sizes)
+            within = place < np.repeat(np.where(used, prefix_length(sizes, percent), 0), sizes)
+            shared = within & (ranked >> np.uint64(56) > SINGLE)
+            count = lambda chosen: np.concatenate([[0], np.cumsum(chosen)])[offsets]
+            skipped = np.diff(count(within)) - np.diff(count(shared))
+            prefix = pa.ListArray.from_arrays(pa.array(count(shared), pa.int32()), pa.array(ranked[shared].view(np.int64)))
+            nodes = pa.array(set_keys(tokens, offsets), pa.int64(), mask=~used)
+            columns = [pa.array(sizes, pa.int64()), nodes, pa.array(parity_bits(tokens, offsets)), pa.array(skipped, pa.int32()), prefix]
+            yield pa.RecordBatch.from_arrays([*(part.column(x.name) for x in keys), *columns], [x.name for x in [*keys, *own]])
 
     return texts.select(*[x.name for x in keys], "text").mapInArrow(describe, T.StructType([*keys, *own]))
 
 
 def shared_tokens(sets: DataFrame) -> DataFrame:
-    """``token``, ``node``, ``size`` and ``place``, for prefix tokens that different sets have."""
-    nodes = sets.where("node is not null").groupBy("node").agg(F.first("size").cast("int").alias("size"), F.first("prefix").alias("prefix"))
-    tokens = nodes.select("node", "size", F.posexplode("prefix").alias("place", "token"))
+    """``token``, ``node``, ``size``, ``bits`` and ``place``, for prefix tokens that different sets have."""
+    firsts = [F.first(x).alias(x) for x in ("size", "bits", "skipped", "prefix")]
+    nodes = sets.where("node is not null and size(prefix) > 0").groupBy("node").agg(*firsts)
+    tokens = nodes.select("node", F.col("size").cast("int").alias("size"), "bits", "skipped", F.posexplode("prefix").alias("at", "token"))
+    tokens = tokens.select("token", "node", "size", "bits", (F.col("skipped") + F.col("at")).alias("place"))
     same = Window.partitionBy("token")
     found = tokens.withColumn("_low", F.min("node").over(same)).withColumn("_high", F.max("node").over(same))
     return found.where("_low < _high").drop("_low", "_high")
@@ -119,7 +136,7 @@ def texts_of(nodes: DataFrame, texts: DataFrame, n: int) -> DataFrame:
 
     def pick(batches):
         for part in slices(batches):
-            keys = np.array([set_key(x) for x in shingle_sets(read_words(part.column("text")), n)], np.int64)
+            keys = set_keys(*shingle_sets(read_words(part.column("text")), n))
             kept = np.flatnonzero(bloom.holds(table, keys.view(np.uint64)))
             yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), part.column("text").take(pa.array(kept))], ["node", "text"])
 
@@ -130,17 +147,16 @@ def texts_of(nodes: DataFrame, texts: DataFrame, n: int) -> DataFrame:
 def verify(pairs: DataFrame, texts: DataFrame, n: int, check: Check) -> DataFrame:
     """The pairs ``a``, ``b`` whose token sets pass ``check``."""
 
+    def sets_of(texts: pa.Array) -> list[np.ndarray]:
+        tokens, offsets = shingle_sets(read_words(texts), n)
+        return np.split(tokens, offsets[1:-1])
+
     def compare(batches):
-        last = {}
         for part in slices(batches, "text"):
-            rows = part.select(["a", "b"]).to_pydict()
-            left = shingle_sets(read_words(part.column("text")), n)
-            right = []
-            for b, text in zip(rows["b"], part.column("other"), strict=True):
-                if b not in last:  # rows come sorted by b, so one set serves many
-                    last = {b: shingle_sets(read_words(pa.array([text.as_py()])), n)[0]}
-                right.append(last[b])
-            good = [bool(check(x, y)) for x, y in zip(left, right, strict=True)]
+            # neighbouring rows often have the same second text, so one set serves many
+            other = part.column("other").dictionary_encode()
+            right = sets_of(other.dictionary)
+            good = [bool(check(x, right[i])) for x, i in zip(sets_of(part.column("text")), other.indices.to_pylist(), strict=True)]
             yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     first = pairs.join(texts.withColumnRenamed("node", "a"), "a")
@@ -168,30 +184,31 @@ def components(links: DataFrame, steps: int | None = None) -> DataFrame:
             return groups
 
 
-def group_similar(texts: DataFrame, sets: DataFrame, n: int, percent: int, check: Check, rounds: int = 2) -> DataFrame:
+def group_similar(texts: DataFrame, sets: DataFrame, n: int, percent: int, check: Check) -> DataFrame:
     """``node`` and ``group`` of every node linked with another one.
 
-    ``sets`` comes from :func:`describe_sets` and is stored. ``rounds`` is how often
-    only each token's earliest holder is compared before all remaining pairs are.
+    ``sets`` comes from :func:`describe_sets` and is stored. Texts are read again for
+    the candidates of each of the two rounds alone.
     """
     tokens = stored(shared_tokens(sets), "shared-tokens")
-    own = stored(texts_of(tokens.select("node").distinct(), texts, n), "candidate-texts")
     links = tokens.sparkSession.createDataFrame([], "a long, b long")
     tested = links
     groups = tokens.sparkSession.createDataFrame([], "node long, group long")
-    for last in [False] * rounds + [True]:
+    for last in (False, True):
         placed = tokens.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
         same = Window.partitionBy("token")
         placed = placed.withColumn("_low", F.min("group").over(same)).withColumn("_high", F.max("group").over(same))
-        mixed = placed.where("_low < _high").select("token", "node", "size", "place", "group")
+        mixed = placed.where("_low < _high").select("token", "node", "size", "bits", "place", "group")
         if last:
             x, y = mixed.alias("x"), mixed.alias("y")
             pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & _may_match("x", "y", percent))
         else:
-            first = F.min_by(F.struct("node", "size", "place", "group"), F.struct("place", "node")).over(same)
-            pairs = mixed.select(F.struct("node", "size", "place", "group").alias("x"), first.alias("y")).where(_may_match("x", "y", percent))
+            first = F.min_by(F.struct("node", "size", "bits", "place", "group"), F.struct("place", "node")).over(same)
+            pairs = mixed.select(F.struct("node", "size", "bits", "place", "group").alias("x"), first.alias("y")).where(_may_match("x", "y", percent))
         ends = [f(F.col("x.node"), F.col("y.node")).alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
         pairs = stored(pairs.select(*ends).distinct().join(tested, ["a", "b"], "left_anti"), "candidates")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        own = stored(texts_of(ends, texts, n), "candidate-texts")
         found = stored(verify(pairs, own, n, check), "similar-pairs")
         tested, links = tested.union(pairs), links.union(found)
         groups = components(links, None if last else 1)
@@ -201,11 +218,15 @@ def group_similar(texts: DataFrame, sets: DataFrame, n: int, percent: int, check
 def _may_match(x: str, y: str, percent: int) -> Column:
     """Whether two sets of different groups can be similar if this is the first token they share.
 
-    Sizes and places bound the intersection: what stands before the token on either side isn't shared.
+    Sizes and places bound the intersection: what stands before the token on either
+    side isn't shared. The bits bound the number of tokens that only one of them has.
     """
     c = lambda side, name: F.col(f"{side}.{name}")
     most = F.least(c(x, "size") - c(x, "place"), c(y, "size") - c(y, "place"))
-    return (c(x, "group") != c(y, "group")) & (100 * most >= percent * (c(x, "size") + c(y, "size") - most))
+    sizes = c(x, "size") + c(y, "size")
+    differing = F.bit_count(c(x, "bits").bitwiseXOR(c(y, "bits")))
+    near = ((100 + percent) * differing <= (100 - percent) * sizes) & (100 * most >= percent * (sizes - most))
+    return (c(x, "group") != c(y, "group")) & near
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:

@@ -127,16 +127,31 @@ def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
     return mix(grams[whole]), np.concatenate([[0], np.cumsum(counts)])
 
 
-def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
-    """For each text the sorted distinct hashes of its n-word shingles.
+def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes of every text's n-word shingles, and their offsets by text.
 
     A text of fewer words has one shingle, the whole sequence; one without
     words has none.
     """
     grams, offsets = ngrams(words.hashes, words.offsets, n)
-    sets = [np.unique(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     counts = np.diff(words.offsets)
-    for i in np.flatnonzero((counts > 0) & (counts < n)):
-        own = words.hashes[words.offsets[i] : words.offsets[i + 1]]
-        sets[i] = ngrams(own, np.array([0, len(own)]), len(own))[0]
-    return sets
+    short = (counts > 0) & (counts < n)
+    if short.any():
+        whole = np.zeros(len(counts), np.uint64)
+        for length in range(1, n):
+            own = np.flatnonzero(counts == length)
+            parts = words.hashes[words.offsets[own][:, None] + np.arange(length)].ravel()
+            whole[own] = ngrams(parts, np.arange(len(own) + 1) * length, length)[0]
+        grams = np.insert(grams, offsets[:-1][short], whole[short])
+        offsets = offsets + np.concatenate([[0], np.cumsum(short)])
+    sort_within(grams, offsets)
+    kept = np.ones(len(grams), bool)
+    kept[1:] = grams[1:] != grams[:-1]
+    kept[offsets[:-1][np.diff(offsets) > 0]] = True
+    return grams[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
+def sort_within(values: np.ndarray, offsets: np.ndarray) -> None:
+    """Sort the values of each text in place."""
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[a:b].sort()
