@@ -90,3 +90,8 @@ def soil_moisture_index(kharif: str | Column, u: Column) -> Column:
 def soil_quality_index(annual: str | Column, u: Column) -> Column:
     """round(annual_rainfall / 3000 + 0.3 * u, 3), halves away from zero."""
     return F.round(_col(annual) / F.lit(3000.0) + u * F.lit(0.3), 3)
+
+
+def utc_day(time: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(time)) / F.lit(86_400_000_000)).cast("int"))

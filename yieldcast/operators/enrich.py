@@ -134,3 +134,29 @@ def state_match(crop_wide: DataFrame, rain_raw: DataFrame) -> DataFrame:
         F.max(F.col("source") == "crops").alias("in_crops"),
         F.max(F.col("source") == "rainfall").alias("in_rainfall"),
     )
+
+
+def monsoon_effect(enriched: DataFrame) -> DataFrame:
+    """Per state and crop, the yield that a millimetre of monsoon rain adds.
+
+    ``rain_effect`` and ``year_trend`` are the weights of a least-squares fit of
+    yield on monsoon rainfall and year within the group, from its variances in one
+    aggregate. Both are null where rainfall and year lie on one line.
+    """
+    rain, year, crop_yield = F.col("kharif_rainfall"), F.col("year").cast("double"), F.col("yield")
+    sums = enriched.groupBy("state", "crop").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.var_pop(rain).alias("_rr"),
+        F.var_pop(year).alias("_tt"),
+        F.covar_pop(rain, year).alias("_rt"),
+        F.covar_pop(rain, crop_yield).alias("_ry"),
+        F.covar_pop(year, crop_yield).alias("_ty"),
+    )
+    spread = F.expr("_rr * _tt - _rt * _rt")
+    return sums.select(
+        "state",
+        "crop",
+        "row_count",
+        F.try_divide(F.expr("_ry * _tt - _ty * _rt"), spread).alias("rain_effect"),
+        F.try_divide(F.expr("_ty * _rr - _ry * _rt"), spread).alias("year_trend"),
+    )

@@ -22,7 +22,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,6 +233,34 @@ def coefficients(spark: SparkSession, model: PipelineModel, features: Sequence[s
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def feature_drift(model: PipelineModel, train: DataFrame, readings: DataFrame, day: Column,
+                  features: Sequence[str] = ENRICHED_FEATURES) -> DataFrame:
+    """How each day's readings differ from the training rows, one row per day and feature.
+
+    ``shift`` is the difference of the means in training standard deviations (null
+    if a feature is constant there); ``outside_share`` is the share of readings
+    beyond the training rows' smallest or largest value. Four numbers per feature
+    reach the Spark driver.
+    """
+    indexer = model.stages[0]
+    learned = indexer.transform(train).select(*[F.col(f).cast("double").alias(f) for f in features])
+    measures = {"mean": F.avg, "std": F.stddev_samp, "low": F.min, "high": F.max}
+    known = learned.agg(*[F.struct(*[how(f).alias(m) for m, how in measures.items()]).alias(f) for f in features]).first()
+    daily = indexer.transform(readings).groupBy(day.alias("day")).agg(
+        *[
+            F.struct(
+                F.lit(f).alias("feature"),
+                F.lit(known[f]["mean"]).cast("double").alias("training_mean"),
+                F.avg(f).alias("reading_mean"),
+                F.try_divide(F.avg(f) - F.lit(known[f]["mean"]), F.lit(known[f]["std"])).cast("double").alias("shift"),
+                F.avg((~F.col(f).between(known[f]["low"], known[f]["high"])).cast("int")).alias("outside_share"),
+            ).alias(f"_{f}")
+            for f in features
+        ]
+    )
+    return daily.select("day", F.inline(F.array(*[f"_{f}" for f in features])))
+
+
 @dataclass
 class Fit:
     """A trained model with the rows it was trained and tested on."""

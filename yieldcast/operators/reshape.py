@@ -92,7 +92,7 @@ def _year(c: Column, typed: bool) -> Column:
 
 
 def unpivot_families(
-    wide: DataFrame, families: Sequence[Family] | None = None, typed: bool = False
+    wide: DataFrame, families: Sequence[Family] | None = None, typed: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per wide row and usable family: text, or with ``typed`` the
     lenient casts of :func:`cast_crop_long` already applied.
@@ -100,11 +100,13 @@ def unpivot_families(
     A single generator over an array of per-crop structs: the wide input is
     scanned once, whatever the number of crops. Casting inside the structs
     evaluates each cell's cast once, even when a later filter tests it.
+    ``keep`` names further columns of the wide row to put before the others.
     """
     fams = list(families) if families is not None else usable_families(wide.columns)
     measures = [c for f in fams for c in (f.area_column, f.production_column, f.yield_column)]
     # identifying fields once per wide row, before the explode multiplies rows
     base = wide.select(
+        *[_q(c) for c in keep],
         _q("state_name").alias("state"),
         _q("dist_name").alias("district"),
         _year(_q("year"), typed).alias("year"),
@@ -119,7 +121,7 @@ def unpivot_families(
         )
         for f in fams
     ]
-    return base.select("state", "district", "year", F.inline(F.array(*entries)))
+    return base.select(*[_q(c) for c in keep], "state", "district", "year", F.inline(F.array(*entries)))
 
 
 def message_families(m: Column, typed: bool = False) -> Column:

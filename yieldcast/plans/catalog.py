@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldcast.functions.columns import utc_day
 from yieldcast.operators import enrich as en
 from yieldcast.operators import model as md
 from yieldcast.operators import payloads as pl
@@ -25,7 +26,7 @@ from yieldcast.plans import jobs
 from yieldcast.sources.csv import plain_headers
 from yieldcast.sources.tables import read_table, write_table
 from yieldcast.sources.topic import Topic, publish_json, read_topic
-from yieldcast.streaming.scoring import score_readings
+from yieldcast.streaming.scoring import check_readings, score_readings
 from yieldcast.workspace import fresh_path
 
 LONG_COLUMNS = rs.LONG_COLUMNS
@@ -180,6 +181,19 @@ def build_crop_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.build_crop_long(_history(spark, tables_dir), fresh_path(spark, "crop_long"))
 
 
+def current_crop_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long crop rows of the newest message per district and year, stored as one
+    table, so that repeated runs of the topic no longer multiply the rows."""
+    path = fresh_path(spark, "crop_current")
+    write_table(jobs.current_crop_long(_history(spark, tables_dir)), path)
+    return read_table(spark, path)
+
+
+def monsoon_yield_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and crop, the yield that a millimetre of monsoon rain adds at a constant trend."""
+    return en.monsoon_effect(rs.keep_positive(build_crop_enriched_from_csv(spark, tables_dir)))
+
+
 def _enriched_path(spark: SparkSession, tables_dir: str, messages: DataFrame | None = None,
                    families: list[rs.Family] | None = None) -> str:
     msgs = messages if messages is not None else _history(spark, tables_dir)
@@ -337,6 +351,13 @@ def batch_score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_readings(model, table(spark, tables_dir, "field_readings"), observe=False)
 
 
+def reading_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's valid readings against the enriched model's training rows, feature by feature."""
+    fit = enriched_fit(spark, tables_dir, save=False)
+    parsed = pl.parse_readings(table(spark, tables_dir, "field_readings"), keep=["msg_time"])
+    return md.feature_drift(fit.model, fit.train, check_readings(parsed, observe=False), utc_day("msg_time"))
+
+
 def enrich_files(crop_file: DataFrame, rainfall_file: DataFrame) -> DataFrame:
     """The enriched rows of a crop and a rainfall file as published, under
     headers such as 'State Name', 'RICE AREA (1000 ha)' and 'States/UTs'. An empty crop

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldcast.functions.columns import lenient_int
 from yieldcast.operators.enrich import enrich, normalize_state, rainfall_seasonal
 from yieldcast.operators.model import (
     BASELINE_FEATURES,
@@ -87,6 +88,27 @@ def crop_long_from_messages(messages: DataFrame, families: list[Family] | None =
     return drop_incomplete(unpivot_families(fields, fams, typed=True))
 
 
+def current_crop_long(messages: DataFrame) -> DataFrame:
+    """Long crop rows of the newest history message of each district code and year.
+
+    Repeated runs of the topic then count once. The newest message has the latest
+    ``msg_time``, then the highest partition and offset; it replaces older ones
+    whole. Messages without a district code or a readable year are left out.
+    """
+    fams = history_families(messages)
+    names = ["dist_code", *(src for src, _ in ID_FIELDS)]
+    for f in fams:
+        names += [f.area_column, f.production_column, f.yield_column]
+    parsed = messages.select(
+        text_fields(F.col("value").cast("string"), list(dict.fromkeys(names))).alias("_d"),
+        F.struct("msg_time", "msg_partition", "msg_offset").alias("_sent"),
+    )
+    known = parsed.withColumn("_code", F.col("_d.dist_code")).withColumn("_year", lenient_int("_d.year"))
+    known = known.where("_code is not null and _year is not null")
+    newest = known.groupBy("_code", "_year").agg(F.max_by("_d", "_sent").alias("_d")).select("_d.*")
+    return drop_incomplete(unpivot_families(newest, fams, typed=True, keep=["dist_code"]))
+
+
 def crop_long_from_wide(wide: DataFrame) -> DataFrame:
     """The wide crop file straight to long crop rows, by its header."""
     return drop_incomplete(unpivot_families(wide, typed=True))
