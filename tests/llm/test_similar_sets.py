@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from yieldcast.llm.jaccard_join import link_documents
 from yieldcast.llm.line_dedup import drop_lines, repeated_lines
+from yieldcast.llm.similar_sets import parity_bits, set_keys
+from yieldcast.llm.words import read_words, shingle_sets
 
 
 def shingles(text, n):
@@ -43,6 +46,22 @@ def made_up_texts():
     return texts
 
 
+@pytest.mark.parametrize("n", [1, 5])
+def test_sets_of_a_batch(n):
+    texts = made_up_texts()
+    tokens, offsets = shingle_sets(read_words(pa.array(texts)), n)
+    hashed = [set(tokens[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
+    wanted = [shingles(t, n) for t in texts]
+    keys, bits = set_keys(tokens, offsets).tolist(), parity_bits(tokens, offsets).tolist()
+    for i in range(len(texts)):
+        assert len(hashed[i]) == len(wanted[i])
+        for j in range(i):
+            differing = len(wanted[i] ^ wanted[j])
+            assert len(hashed[i] ^ hashed[j]) == differing
+            assert (keys[i] == keys[j]) == (differing == 0)
+            assert ((bits[i] ^ bits[j]) % (1 << 64)).bit_count() <= differing
+
+
 def test_components_equal_those_of_all_pairs(spark):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, node string, size int")
