@@ -2,8 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps,
 with their columns unchanged; the last adds ``shard``. A stage's result is stored
-before the next one reads it. Rows with a null ``doc_id`` can't be told apart, so
-only the first stage can remove them.
+before the next one reads it. Rows that repeat a ``doc_id`` count as one document:
+after the first stage they stay or go together. Rows with a null ``doc_id`` can't be
+told apart, so only the first stage can remove them.
 """
 
 from __future__ import annotations
