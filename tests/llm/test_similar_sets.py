@@ -70,15 +70,17 @@ def test_components_equal_those_of_all_pairs(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, groups(sets), strict=True))}
 
 
-def test_later_lines_go(spark):
+@pytest.mark.parametrize(("options", "least"), [({}, 1), ({"least_words": 5}, 5)])
+def test_later_lines_go(spark, options, least):
     lines = [t for t in made_up_texts() if t is None or "\n" not in t]
+    lines += ["Read more", "Share", "one two three four", "read  more", "", "Share", "more", "Read more", " ", "two one"]
     docs = [(i // 7, t) for i, t in enumerate(lines)]
     texts = {d: "\n".join(t or "" for k, t in docs if k == d) for d, _ in docs}
     table = spark.createDataFrame([*texts.items(), (99, None)], "doc_id long, text string").repartition(3)
     sets = [shingles(t, 1) for t in lines]
-    first = groups(sets, least=5)
+    first = groups(sets, least)
     removed = {(i // 7, i % 7) for i, g in enumerate(first) if g != i}
-    gone = repeated_lines(table)
+    gone = repeated_lines(table, **options)
     assert {tuple(r) for r in gone.collect()} == removed
     got = {r.doc_id: (r.text, r.removed_lines) for r in drop_lines(table, gone).collect()}
     for d, text in texts.items():

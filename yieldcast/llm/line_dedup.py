@@ -9,13 +9,13 @@ from yieldcast.llm.similar_sets import describe_sets, group_similar, similar, to
 from yieldcast.llm.tables import stored
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line to remove.
 
     Lines are alike if the Jaccard similarity of their distinct words is at least
     ``percent``. Of lines alike directly or through others, the first stays, by
     ``doc_id`` and place. Lines with fewer different words than ``least_words``
-    always stay.
+    always stay; by default those are the lines without words.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     sets = stored(describe_sets(lines, 1, percent, token_rarity(lines, 1), least_words), "lines")

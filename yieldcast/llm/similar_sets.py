@@ -90,8 +90,9 @@ def describe_sets(texts: DataFrame, n: int, percent: int, rarity: np.ndarray, le
     """Replace ``text`` by ``size`` (of its token set), ``node`` (equal for equal sets), ``bits`` and ``prefix``.
 
     The prefix leaves out tokens that no other text has. They are its first, and
-    ``skipped`` is their number. Sets with fewer than ``least`` tokens have no node
-    and match nothing.
+    ``skipped`` is their number. It is empty for sets so small that one more token
+    makes them too different: only equal ones match. Sets with fewer than ``least``
+    tokens have no node and match nothing.
     """
     keys = [x for x in texts.schema.fields if x.name != "text"]
     kinds = {"size": T.LongType(), "node": T.LongType(), "bits": T.LongType(), "skipped": T.IntegerType(), "prefix": T.ArrayType(T.LongType())}
@@ -102,12 +103,13 @@ def describe_sets(texts: DataFrame, n: int, percent: int, rarity: np.ndarray, le
             tokens, offsets = shingle_sets(read_words(part.column("text")), n)
             sizes = np.diff(offsets)
             used = sizes >= least
+            compared = used & (100 * sizes >= percent * (sizes + 1))
             # the rarity leads, so sorted numbers are in the global order
             seen = rarity[tokens % np.uint64(COUNTERS)].astype(np.uint64)
             ranked = seen << np.uint64(56) | tokens >> np.uint64(8)
             sort_within(ranked, offsets)
             place = np.arange(len(tokens)) - np.repeat(offsets[:-1], sizes)
-            within = place < np.repeat(np.where(used, prefix_length(sizes, percent), 0), sizes)
+            within = place < np.repeat(np.where(compared, prefix_length(sizes, percent), 0), sizes)
             shared = within & (ranked >> np.uint64(56) > SINGLE)
             count = lambda chosen: np.concatenate([[0], np.cumsum(chosen)])[offsets]
             skipped = np.diff(count(within)) - np.diff(count(shared))
