@@ -51,6 +51,15 @@ def test_scores_equal_a_model_in_memory(spark, monkeypatch, order, block_bytes):
         assert got[i] == pytest.approx(expected([(t, x) for _, t, x, _ in rows], text, order))
 
 
+@pytest.mark.parametrize("buckets", [1, 3, 2000])
+def test_packed_hashes_stay_apart(buckets):
+    keys = np.array([0, 1, 2, 1 << 23, (1 << 23) + 1, 1 << 62, (1 << 62) + 1, (1 << 64) - 2, (1 << 64) - 1], np.uint64)
+    packed, cuts = lm.deal_keys(keys, buckets)
+    found = [(k << 64) // buckets + int(x) for k, part in enumerate(packed) for x in lm.unpack_keys(part)]
+    assert found == keys.tolist()
+    assert [len(lm.unpack_keys(part)) for part in packed] == np.diff(cuts).tolist()
+
+
 def test_no_documents_and_no_training(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score_texts(empty, F.lit(True)).count() == 0

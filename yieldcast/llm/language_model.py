@@ -50,25 +50,28 @@ def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def deal_keys(keys: np.ndarray, buckets: int) -> tuple[list[bytes], np.ndarray]:
-    """Sorted hashes by bucket, in five bytes each, and where each bucket begins.
+    """Sorted distinct hashes by bucket, packed without loss, and where each bucket begins.
 
-    Buckets are equal ranges of the hash. Within one, the leading 40 bits of the
-    distance from its lower end tell hashes apart.
+    Buckets are equal ranges of the hash. Each hash is kept as its distance from the
+    one before it, or from the bucket's lower end, in as many bytes as the largest
+    distance needs. The first byte of a bucket is that number.
     """
     limits = [(k << 64) // buckets for k in range(buckets)]
     cuts = np.append(np.searchsorted(keys, np.array(limits, np.uint64)), len(keys))
-    spare = np.uint64(max(0, ((1 << 64) // buckets).bit_length() - 40))
     packed = []
     for low, a, b in zip(limits, cuts, cuts[1:]):
-        short = (keys[a:b] - np.uint64(low)) >> spare
-        packed.append(short.astype(np.uint32).tobytes() + (short >> np.uint64(32)).astype(np.uint8).tobytes())
+        steps = np.diff(keys[a:b], prepend=np.uint64(low))
+        width = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
+        packed.append(bytes([width]) + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes())
     return packed, cuts
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    """The shortened hashes of one bucket."""
-    n = len(packed) // 5
-    return np.frombuffer(packed, np.uint32, n) | np.frombuffer(packed, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32)
+    """The hashes of one bucket, counted from its lower end."""
+    width = packed[0]
+    steps = np.zeros(((len(packed) - 1) // width, 8), np.uint8)
+    steps[:, :width] = np.frombuffer(packed, np.uint8, offset=1).reshape(-1, width)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
 def training_totals(docs: DataFrame, blocks: int) -> Totals:
