@@ -99,6 +99,16 @@ def test_fingerprints_and_next_rows(spark):
     assert np.mean([got[i].near for i in ids[:59]]) < 0.2
 
 
+def test_texts_without_lexicon_terms_have_fingerprints_of_their_own(spark):
+    texts = ["one two", "three four five", "six", "", "  \n", " ", "one two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    lexicon = fingerprints.build_lexicon(docs, low=2.0, high=3.0)  # holds nothing
+    found = docs.select("id", fingerprints.fingerprint(F.col("text"), lexicon).alias("parts"))
+    pairs = found.alias("a").join(found.alias("b"), F.col("a.id") < F.col("b.id"))
+    alike = pairs.where(fingerprints.likeness(F.col("a.parts"), F.col("b.parts")) == 1).select("a.id", "b.id").collect()
+    assert [tuple(r) for r in alike] == [(0, 6)]
+
+
 def test_rates_reach_the_target_shares(spark):
     rng = random.Random(6)
     rows = [(i, rng.randrange(1, 200), [p := rng.random() ** 3, 1 - p, 0.0]) for i in range(500)]

@@ -21,8 +21,13 @@ PACKED = 7  # slots in one byte of the lexicon's table, so that each byte is an
 
 
 def terms(text: Column) -> Column:
-    """Sorted distinct hashes of a text's lower-case words; none for null."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+")
+    """Sorted distinct hashes of a text's lower-case words.
+
+    A text without words is a term by itself; null counts as empty.
+    """
+    text = F.coalesce(text, F.lit(""))
+    trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
+    words = F.when(trimmed == "", F.array(text)).otherwise(F.split(F.lower(trimmed), r"[ \t-\r]+"))
     return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
 
 
@@ -55,9 +60,9 @@ def _holds(lexicon: Column, term: Column) -> Column:
 def fingerprint(text: Column, lexicon: Column) -> Column:
     """The hashes of all subsets, as an array. Equal texts have equal fingerprints.
 
-    A text without terms in the lexicon has only empty subsets.
+    A text without terms in the lexicon is described by all of its terms, so that
+    different texts of this kind don't look alike.
     """
-    known = F.filter(terms(text), lambda term: _holds(lexicon, term))
 
     def subsets(term_list: Column, level: int) -> Column:
         def subset(term):  # each level reads other bits of the hash
@@ -68,9 +73,15 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
             F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.xxhash64(F.filter(own, lambda term: subset(term) == k))
         )
 
-    # the one-element array keeps the terms from being found again for every level
-    levels = F.transform(F.array(known), lambda found: F.concat(*[subsets(found, level) for level in range(len(SIZES))]))
-    return levels[0]
+    def levels(found):
+        return F.concat(*[subsets(found, level) for level in range(len(SIZES))])
+
+    def known_or_all(own):
+        known = F.array(F.filter(own, lambda term: _holds(lexicon, term)))
+        return F.transform(known, lambda found: levels(F.when(F.size(found) > 0, found).otherwise(own)))[0]
+
+    # the one-element arrays keep the terms from being found again for every use
+    return F.transform(F.array(terms(text)), known_or_all)[0]
 
 
 def fingerprint_text(parts: Column) -> Column:
