@@ -120,6 +120,23 @@ def test_rates_reach_the_target_shares(spark):
     assert docs.where("false").select(mixing.fit_rates(docs.where("false"), [1.0]).alias("r")).count() == 0
 
 
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_rates_reach_the_target_of_a_rare_domain(spark, least):
+    rows = [(100, [1.0, 0.0])] * 99 + [(100, [0.0, 1.0])]
+    docs = stored(spark.createDataFrame(rows, "n_tokens long, domains array<double>"), "test-rare-domain")
+    rates = [r.rate for r in docs.select(mixing.fit_rates(docs, [0.497, 0.503], least).alias("rate"), "domains").orderBy("domains").collect()]
+    assert rates[0] == pytest.approx(99 * 0.503 / 0.497, rel=1e-3)
+    assert rates[1:] == pytest.approx([1.0] * 99, rel=1e-3)
+
+
+def test_rates_end_at_the_smallest_misses_within_reach(spark):
+    docs = stored(spark.createDataFrame([(100, [1.0, 0.0]), (10, [0.5, 0.5])], "n_tokens long, domains array<double>"), "test-out-of-reach")
+    with pytest.warns(UserWarning, match="off its target"):
+        rate = mixing.fit_rates(docs, [0.5, 0.5], least=1.0)
+    # where (5 r - 5)² / 105 + (5 r - 105)² / 5 is smallest
+    assert [r.rate for r in docs.select(rate.alias("rate"), "n_tokens").orderBy("n_tokens").collect()] == pytest.approx([2210 / 110, 1.0], rel=1e-4)
+
+
 def test_shards_keep_groups_and_balance(spark):
     rows = [(i, f"g{i % 700}" if i % 3 else "hot", 1 + i % 50, "x") for i in range(5000)] + [(5000, None, None, "x")]
     docs = stored(spark.createDataFrame(rows, "id long, name string, size long, shard string"), "test-shards")

@@ -3,12 +3,15 @@
 A classifier fitted on labelled documents gives each document its probability of
 belonging to each domain. Projected-gradient least squares then finds how often
 to take each document, so that the expected tokens of every domain match their
-targets. Everything runs as DataFrame expressions and aggregates; only one
-number per domain and step reaches the Spark driver.
+targets. Everything runs as DataFrame expressions and aggregates; only a few
+numbers per pair of domains and step reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import warnings
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -44,39 +47,64 @@ def domain_names(model: PipelineModel) -> list[str]:
     return list(model.stages[0].labels)
 
 
-def fit_rates(docs: DataFrame, weights: list[float], least: float = 0.0, steps: int = 25) -> Column:
+def fit_rates(docs: DataFrame, weights: list[float], least: float = 0.0) -> Column:
     """The rate at which to take each document, as an expression over its columns.
 
     ``docs`` has ``n_tokens`` and ``domains``; it is read once a step, so store it
     first. ``weights`` are the domains' target shares of tokens. The total is the
     smallest for which no domain has to shrink, so on average nothing is dropped.
     Rates start at 1 and never fall below ``least``. Each step moves them against
-    the gradient of the squared relative misses, as all documents' expected tokens
-    give it. A domain without tokens can't reach its target and is left out.
+    the gradient of the squared misses, divided by its curvature over the documents
+    above ``least``, so rare domains arrive as fast as common ones. Steps go on
+    until every domain is within 0.01% of its target. If ``least`` keeps them from
+    it, they end at the smallest misses within reach, with a warning. A domain
+    without tokens can't reach its target and is left out.
     """
-
-    def totals(rate: Column) -> list[float]:
-        expected = [F.sum(rate * F.col("n_tokens") * F.col("domains")[d]) for d in range(len(weights))]
-        return [float(x or 0) for x in docs.agg(*[x.alias(f"d{d}") for d, x in enumerate(expected)]).first()]
-
-    rate = F.lit(1.0)
-    now = totals(rate)
-    reachable = [d for d, weight in enumerate(weights) if weight > 0 and now[d] > 0]
+    share = lambda d: F.col("domains")[d]
+    present = [float(x or 0) for x in docs.agg(*[F.sum(F.col("n_tokens") * share(d)) for d in range(len(weights))]).first()]
+    reachable = [d for d, weight in enumerate(weights) if weight > 0 and present[d] > 0]
     if not reachable:
-        return rate
-    budget = max(now[d] / weights[d] for d in reachable)
-    targets = {d: budget * weights[d] for d in reachable}
-    # the curvature is at most the largest ratio of present to wanted tokens
-    pace = 1 / max(now[d] / targets[d] for d in reachable)
-    for _ in range(steps):
-        misses = {d: (now[d] - targets[d]) / targets[d] for d in reachable}
-        if max(map(abs, misses.values())) < 1e-4:
+        return F.lit(1.0)
+    n = len(reachable)
+    tokens = np.array([present[d] for d in reachable])
+    wanted = np.array([weights[d] for d in reachable])
+    targets = max(tokens / wanted) * wanted
+    slack = 1e-5 * tokens  # a slight pull towards rates of 1 settles which of many solutions to take
+
+    def free(moves: np.ndarray) -> Column:
+        return F.lit(1.0) - sum((share(d) * F.lit(float(x)) for d, x in zip(reachable, moves)), F.lit(0.0))
+
+    def measure(moves: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What the steps minimize, the expected tokens and the curvature."""
+        rows = docs.select("domains", F.col("n_tokens").alias("_n"), free(moves).alias("_free"))
+        rows = rows.withColumn("_rate", F.greatest(F.lit(float(least)), "_free"))
+        open_tokens = F.when(F.col("_free") >= least, F.col("_n")).otherwise(0)
+        pairs = [(i, j) for i in range(n) for j in range(i + 1)]
+        sums = [F.sum(F.col("_n") * (F.col("_rate") * F.col("_rate") / 2 + least * (F.col("_free") - F.col("_rate"))))]
+        sums += [F.sum(F.col("_n") * F.col("_rate") * share(d)) for d in reachable]
+        sums += [F.sum(open_tokens * share(reachable[i]) * share(reachable[j])) for i, j in pairs]
+        found = np.array(rows.agg(*[x.alias(f"s{k}") for k, x in enumerate(sums)]).first(), float)
+        curvature = np.diag(slack)
+        for (i, j), x in zip(pairs, found[1 + n :]):
+            curvature[i, j] += x
+            curvature[j, i] = curvature[i, j]
+        return found[0] + targets @ moves + slack @ moves**2 / 2, found[1 : 1 + n], curvature
+
+    moves = np.zeros(n)
+    height, now, curvature = measure(moves)
+    while (worst := max(abs(now / targets - 1))) >= 1e-4:
+        slope = targets - now + slack * moves
+        step, pace = np.linalg.solve(curvature, -slope), 1.0
+        if max(abs(slope) / targets) >= 1e-6:
+            # a step that changes which documents are at the bound can go too far
+            while (found := measure(moves + pace * step))[0] > height + 1e-4 * pace * (slope @ step) and pace > 1e-9:
+                pace /= 2
+        if max(abs(slope) / targets) < 1e-6 or pace <= 1e-9:
+            warnings.warn(f"Rates of at least {least:g} leave a domain {worst:.2%} off its target", stacklevel=2)
             break
-        move = sum((F.col("domains")[d] * F.lit(pace * miss) for d, miss in misses.items()), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least)), rate - move)
-        now = totals(rate)
-        pace = min(1 / max(now[d] / targets[d] for d in reachable), 1.0)
-    return rate
+        moves = moves + pace * step
+        height, now, curvature = found
+    return F.greatest(F.lit(float(least)), free(moves))
 
 
 def whole_copies(rate: Column, key: str) -> Column:
