@@ -36,6 +36,9 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     shingles is at least ``percent``. A component is named by its smallest
     ``doc_id``. A text of fewer words is one shingle; a null text or one without
     words has none and is linked with nothing.
+
+    The result is components, not links: pairs already in one component are not
+    compared, so neither all links nor their number per document can be had from it.
     """
     texts = docs.select("doc_id", "text")
     sets = stored(describe_sets(texts, n, percent, token_rarity(texts, n)), "shingles")
