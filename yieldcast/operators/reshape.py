@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +55,16 @@ class Family:
         return self.prefix + YIELD_SUFFIX
 
 
+@dataclass(frozen=True)
+class CropColumns:
+    """One crop and the columns that hold its measures, whatever their names."""
+
+    crop: str
+    area_column: str
+    production_column: str
+    yield_column: str
+
+
 def header_families(columns: Sequence[str]) -> list[Family]:
     """Every ``*_area_1000_ha`` column, and whether its family is complete."""
     names = set(columns)
@@ -92,7 +101,7 @@ def _year(c: Column, typed: bool) -> Column:
 
 
 def unpivot_families(
-    wide: DataFrame, families: Sequence[Family] | None = None, typed: bool = False, keep: Sequence[str] = ()
+    wide: DataFrame, families: Sequence[Family | CropColumns] | None = None, typed: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per wide row and usable family: text, or with ``typed`` the
     lenient casts of :func:`cast_crop_long` already applied.
@@ -124,58 +133,6 @@ def unpivot_families(
     return base.select(*[_q(c) for c in keep], "state", "district", "year", F.inline(F.array(*entries)))
 
 
-def message_families(m: Column, typed: bool = False) -> Column:
-    """For a message map, an array of (crop, area, production, yield), one
-    per key ``p_area_1000_ha`` whose production and yield keys exist too."""
-
-    def prefix(k: Column) -> Column:
-        return k.substr(F.lit(1), F.length(k) - F.lit(len(AREA_SUFFIX)))
-
-    def complete(k: Column) -> Column:
-        p = prefix(k)
-        return (
-            k.endswith(AREA_SUFFIX)
-            & F.map_contains_key(m, F.concat(p, F.lit(PRODUCTION_SUFFIX)))
-            & F.map_contains_key(m, F.concat(p, F.lit(YIELD_SUFFIX)))
-        )
-
-    def entry(k: Column) -> Column:
-        p = prefix(k)
-        return F.struct(
-            F.replace(F.upper(p), F.lit("_"), F.lit(" ")).alias("crop"),
-            _measure(m[k], typed).alias("area"),
-            _measure(m[F.concat(p, F.lit(PRODUCTION_SUFFIX))], typed).alias("production"),
-            _measure(m[F.concat(p, F.lit(YIELD_SUFFIX))], typed).alias("yield"),
-        )
-
-    return F.transform(F.filter(F.map_keys(m), complete), entry)
-
-
-def unpivot_messages(maps: DataFrame, col: str = "m", typed: bool = False) -> DataFrame:
-    """Long rows from parsed message maps, one per message and used crop.
-
-    Each message names its own crop families, so the reshape needs no schema
-    discovered in advance and reads the topic once. A family missing from a
-    message gives no row for it there, which is what a null measure would
-    give after cleaning. The identifying fields are taken out before the
-    explode, so the map itself is not carried along with every crop row.
-
-    The generator is the outer kind on purpose: for a plain one Spark infers
-    a "non-empty array" filter and pushes it below the projection, where it
-    would parse every message's JSON a second time. A message without crops
-    gives one all-null row, removed by the filter on ``crop``.
-    """
-    m = F.col(col)
-    per_message = maps.select(
-        m["state_name"].alias("state"),
-        m["dist_name"].alias("district"),
-        _year(m["year"], typed).alias("year"),
-        message_families(m, typed).alias("_crops"),
-    )
-    rows = per_message.select("state", "district", "year", F.inline_outer("_crops"))
-    return rows.filter(F.col("crop").isNotNull())
-
-
 def cast_crop_long(text_rows: DataFrame) -> DataFrame:
     """Lenient casts of unpivoted text; bad text becomes null, no row dropped."""
     return text_rows.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldcast.operators.model import load_model, score
-from yieldcast.operators.payloads import parse_readings
+from yieldcast.operators.payloads import keep_parsed, parse_readings
 from yieldcast.sources.topic import Topic, first_start, read_topic_stream
 
 PREDICTION_COLUMNS = ["crop", "area", "production", "annual_rainfall", "soil_moisture_index", "prediction"]
@@ -31,11 +31,6 @@ def check_readings(parsed: DataFrame, on_invalid: str = "drop", observe: bool =
     ``on_invalid="drop"`` removes invalid readings, counted as
     ``invalid_messages`` and ``valid_messages`` of the ``readings`` metric;
     ``"error"`` fails the query at the first invalid one.
-
-    Each reading passes through an outer generator as a one-element array
-    (none when dropped), and the filter tests a marker the generator emits.
-    A plain filter on ``valid`` would be pushed below the parse, where Spark
-    re-parses the JSON once per tested field.
     """
     if on_invalid not in ("drop", "error"):
         raise ValueError("on_invalid is 'drop' or 'error'")
@@ -45,15 +40,11 @@ def check_readings(parsed: DataFrame, on_invalid: str = "drop", observe: bool =
             F.count(F.when(~F.col("valid"), 1)).alias("invalid_messages"),
             F.count(F.when(F.col("valid"), 1)).alias("valid_messages"),
         )
-    cols = [c for c in parsed.columns if c != "valid"]
-    row = F.array(F.struct(F.lit(True).alias("_kept"), *[F.col(f"`{c}`") for c in cols]))
+    cols = [c for c in parsed.columns if c not in ("valid", "is_object")]
+    stop = None
     if on_invalid == "error":
         stop = F.raise_error(F.lit("invalid field reading: a measure or the year is missing, mistyped or NaN"))
-        chosen = F.when(F.col("valid"), row).otherwise(stop)
-    else:
-        chosen = F.when(F.col("valid"), row)
-    out = parsed.select(F.inline_outer(chosen))
-    return out.filter(F.col("_kept").isNotNull()).drop("_kept")
+    return keep_parsed(parsed, F.col("valid"), cols, stop)
 
 
 def score_readings(model: PipelineModel, messages: DataFrame, on_invalid: str = "drop",
@@ -67,7 +58,8 @@ def score_readings(model: PipelineModel, messages: DataFrame, on_invalid: str =
     return score(model, valid).select(*PREDICTION_COLUMNS)
 
 
-def _apply_trigger(writer, trigger: dict | None):
+def apply_trigger(writer, trigger: dict | None):
+    """The stream writer with the given trigger, or Spark's default."""
     return writer.trigger(**trigger) if trigger else writer
 
 
@@ -87,7 +79,7 @@ def stream_to_console(sdf: DataFrame, checkpoint: str | None = None, trigger: di
     )
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return _apply_trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def stream_to_table(sdf: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -100,7 +92,7 @@ def stream_to_table(sdf: DataFrame, path: str, checkpoint: str, trigger: dict |
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
-    return _apply_trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def drain(query: StreamingQuery, timeout: float | None = None) -> bool:
