@@ -95,3 +95,9 @@ def soil_quality_index(annual: str | Column, u: Column) -> Column:
 def utc_day(time: str | Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(time)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(time: str | Column) -> Column:
+    """The first instant of a timestamp's UTC hour, whatever the session's time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros((F.floor(F.unix_micros(_col(time)) / hour) * hour).cast("bigint"))

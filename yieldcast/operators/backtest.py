@@ -1,0 +1,107 @@
+"""How well the yield model forecasts a coming year, for every year with enough history.
+
+A least-squares fit needs only sums of products, and those of all earlier years are
+the sums up to the year before plus one more year. So the rows are read once for
+the sums of each year and crop, whatever the number of years tested, instead of
+once per fit. The crop number changes from year to year, but it is the same for all
+rows of a crop, so sums kept per crop serve for every numbering.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yieldcast.operators.model import ENRICHED_FEATURES, LABEL, error_metrics
+
+# nobody knows a coming year's production
+FORECAST_FEATURES = [f for f in ENRICHED_FEATURES if f != "production"]
+MEASURED = [f for f in FORECAST_FEATURES if f != "crop_index"]
+
+
+def yearly_sums(rows: DataFrame, columns: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """(year, crop) keys, and for each the row count, sums and sums of products of the
+    columns as one square matrix. Values are shifted by the overall means and divided
+    by the overall deviations, returned as two rows, so that no digits are lost."""
+    spans = rows.agg(*[F.struct(F.avg(c), F.stddev_pop(c)).alias(c) for c in columns]).first()
+    scale = np.array([[spans[c][0] or 0.0, spans[c][1] or 1.0] for c in columns]).T
+    values = [F.lit(1.0), *[(F.col(c) - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(columns, *scale, strict=True)]]
+    size = len(values)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = rows.groupBy("year", "crop").agg(F.array(*[F.sum(values[i] * values[j]) for i, j in pairs]).alias("sums"))
+    keys, matrices = [], np.zeros((0, size, size))
+    found = sums.orderBy("year", "crop").collect()  # one row per year and crop
+    if found:
+        matrices = np.zeros((len(found), size, size))
+        first, second = np.array(pairs).T
+        matrices[:, first, second] = matrices[:, second, first] = [r["sums"] for r in found]
+        keys = [(r["year"], r["crop"]) for r in found]
+    return keys, matrices, scale
+
+
+def solve(moments: np.ndarray) -> np.ndarray:
+    """Least-squares weights of the last column on the others; the first is the constant 1.
+
+    ``moments`` holds the sums of products. A constant feature gets weight 0.
+    """
+    count, sums = moments[0, 0], moments[0, 1:]
+    centred = moments[1:, 1:] - np.outer(sums, sums) / count
+    spread = np.sqrt(np.maximum(np.diag(centred), 0))
+    varies = np.flatnonzero(spread[:-1] > 1e-6 * np.sqrt(count))
+    weights = np.zeros(len(sums))
+    scaled = centred[np.ix_(varies, varies)] / np.outer(spread[varies], spread[varies])
+    weights[1:][varies] = np.linalg.lstsq(scaled, centred[varies, -1] / spread[varies], rcond=None)[0] / spread[varies]
+    weights[0] = (sums[-1] - weights[1:] @ sums[:-1]) / count
+    return weights
+
+
+def yearly_models(keys: list[tuple], sums: np.ndarray, scale: np.ndarray, least_years: int) -> list[tuple]:
+    """``year``, ``crop``, ``training_rows``, ``base`` and one weight per measured feature,
+    for each tested year and crop in it. ``base`` includes the crop's number."""
+    years = np.array([y for y, _ in keys])
+    crops = sorted({c for _, c in keys})
+    place = {c: i for i, c in enumerate(crops)}
+    size = len(MEASURED) + 2
+    earlier = np.zeros((len(crops), size, size))  # sums of all earlier years by crop
+    models = []
+    for seen, year in enumerate(np.unique(years)):
+        own = np.flatnonzero(years == year)
+        if seen >= least_years:
+            counts = earlier[:, 0, 0]
+            order = [c for c in np.lexsort((np.arange(len(crops)), -counts)) if counts[c]]
+            number = np.full(len(crops), float(len(order)))  # unseen crops share the next number
+            number[order] = np.arange(len(order))
+            total = earlier.sum(axis=0)
+            by_number = np.tensordot(number, earlier[:, 0], 1)
+            moments = np.insert(np.insert(total, 1, by_number, axis=0), 1, 0.0, axis=1)
+            moments[:, 1] = [by_number[0], number**2 @ counts, *by_number[1:]]
+            weights = solve(moments)
+            slopes = weights[2:] * scale[1, -1] / scale[1, :-1]
+            constant = scale[0, -1] + weights[0] * scale[1, -1] - slopes @ scale[0, :-1]
+            for k in own:
+                crop = keys[k][1]
+                base = constant + weights[1] * scale[1, -1] * number[place[crop]]
+                models.append((int(year), crop, int(round(total[0, 0])), float(base), *map(float, slopes)))
+        for k in own:
+            earlier[place[keys[k][1]]] += sums[k]
+    return models
+
+
+def backtest(rows: DataFrame, least_years: int = 20) -> DataFrame:
+    """Per tested year: ``training_rows``, ``test_rows`` and the errors of its forecast.
+
+    ``rows`` are enriched rows with positive yield, read three times, so pass a stored
+    table. A year is tested if there are ``least_years`` earlier ones. Its model,
+    crop numbering and scaling come from earlier years alone. One row of sums per
+    year and crop reaches the Spark driver.
+    """
+    models = yearly_models(*yearly_sums(rows, [*MEASURED, LABEL]), least_years)
+    slopes = [f"_slope_{f}" for f in MEASURED]
+    schema = "year int, crop string, training_rows bigint, _base double, " + ", ".join(f"{s} double" for s in slopes)
+    tested = rows.join(rows.sparkSession.createDataFrame(models, schema), ["year", "crop"])
+    forecast = F.col("_base")
+    for feature, slope in zip(MEASURED, slopes, strict=True):
+        forecast = forecast + F.col(slope) * F.col(feature)
+    scored = tested.withColumn("prediction", forecast)
+    return scored.groupBy("year", "training_rows").agg(F.count(F.lit(1)).alias("test_rows"), *error_metrics())

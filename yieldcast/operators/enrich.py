@@ -10,7 +10,7 @@ splits skewed crop partitions).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldcast.functions.columns import (
@@ -57,6 +57,25 @@ def rainfall_seasonal(raw: DataFrame) -> DataFrame:
     ).withColumn("kharif_rainfall", seasonal_total(KHARIF_MONTHS))
 
 
+def fill_rainfall_gaps(rain: DataFrame, years_around: int = 5) -> DataFrame:
+    """One row per state and year of the cleaned rainfall, with estimates for what is missing.
+
+    Repeated rows are averaged. A missing value becomes the mean of the state's own
+    values up to ``years_around`` years before and after; estimates never feed
+    others. ``estimated`` names the estimated columns, joined by commas. The result
+    can take the place of the cleaned rainfall in every join here.
+    """
+    measures = [*KHARIF_MONTHS, "annual_rainfall"]
+    known = rain.where("year is not null").groupBy(*JOIN_KEYS).agg(*[F.avg(m).alias(m) for m in measures])
+    years = known.agg(F.collect_set("year")).scalar()
+    every = known.select("state").distinct().select("state", F.explode(years).alias("year"))
+    near = Window.partitionBy("state").orderBy("year").rangeBetween(-years_around, years_around)
+    around = every.join(known, JOIN_KEYS, "left").withColumns({f"_{m}": F.avg(m).over(near) for m in measures})
+    named = F.concat_ws(",", *[F.when(F.col(m).isNull() & F.col(f"_{m}").isNotNull(), F.lit(m)) for m in measures])
+    filled = around.select(*JOIN_KEYS, *[F.coalesce(m, f"_{m}").alias(m) for m in measures], named.alias("estimated"))
+    return filled.select(*JOIN_KEYS, *measures, seasonal_total(KHARIF_MONTHS).alias("kharif_rainfall"), "estimated")
+
+
 def normalize_state(crops: DataFrame) -> DataFrame:
     """Crop rows with ``state`` replaced by its join key."""
     return crops.withColumn("state", normalize_key("state"))

@@ -162,8 +162,8 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
-def evaluate(predictions: DataFrame, label: str = LABEL) -> DataFrame:
-    """RMSE, MAE and R² over scored rows, in one aggregate.
+def error_metrics(label: str = LABEL) -> list[Column]:
+    """RMSE, MAE and R² as aggregates over scored rows.
 
     R² is null when every label is equal, and all three are null with no rows.
     """
@@ -171,11 +171,16 @@ def evaluate(predictions: DataFrame, label: str = LABEL) -> DataFrame:
     e = y - F.col("prediction")
     sse = F.sum(e * e)
     sst = F.var_pop(y) * F.count(y)
-    return predictions.agg(
+    return [
         F.sqrt(F.avg(e * e)).alias("rmse"),
         F.avg(F.abs(e)).alias("mae"),
         (F.lit(1.0) - F.try_divide(sse, sst)).alias("r2"),
-    )
+    ]
+
+
+def evaluate(predictions: DataFrame, label: str = LABEL) -> DataFrame:
+    """RMSE, MAE and R² over all scored rows, in one aggregate."""
+    return predictions.agg(*error_metrics(label))
 
 
 def evaluate_by(predictions: DataFrame, group: str = "crop", label: str = LABEL) -> DataFrame:

@@ -22,7 +22,9 @@ from yieldcast.operators import enrich as en
 from yieldcast.operators import model as md
 from yieldcast.operators import payloads as pl
 from yieldcast.operators import reshape as rs
-from yieldcast.plans import jobs
+from yieldcast.operators.backtest import backtest
+from yieldcast.operators.spellings import match_states
+from yieldcast.plans import jobs, revisions
 from yieldcast.sources.csv import plain_headers
 from yieldcast.sources.tables import read_table, write_table
 from yieldcast.sources.topic import Topic, publish_json, read_topic
@@ -139,6 +141,16 @@ def state_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return en.state_match(table(spark, tables_dir, "crop_stats"), table(spark, tables_dir, "rainfall_monthly"))
 
 
+def match_state_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state of the crop file and the rainfall state it means, however spelled."""
+    return match_states(table(spark, tables_dir, "crop_stats"), table(spark, tables_dir, "rainfall_monthly"))
+
+
+def fill_rainfall_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rainfall of every state and year, with marked estimates for missing months and years."""
+    return en.fill_rainfall_gaps(_rain(spark, tables_dir))
+
+
 def yield_monsoon_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each district, year and crop of the crop file: yield and the
     state's monsoon rainfall (null where the state-year has no rainfall)."""
@@ -189,6 +201,14 @@ def current_crop_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def merge_crop_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current and superseded figures of each district, year and crop, from
+    the history topic's daily runs merged one by one into a stored table."""
+    path = fresh_path(spark, "crop_versions")
+    revisions.merge_runs(_history(spark, tables_dir), path)
+    return revisions.crop_versions(spark, path)
+
+
 def monsoon_yield_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state and crop, the yield that a millimetre of monsoon rain adds at a constant trend."""
     return en.monsoon_effect(rs.keep_positive(build_crop_enriched_from_csv(spark, tables_dir)))
@@ -269,6 +289,11 @@ def train_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched_fit(spark, tables_dir).metrics()
 
 
+def backtest_next_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error of each year's forecast by a model of all earlier years, without production."""
+    return backtest(rs.keep_positive(build_crop_enriched_from_csv(spark, tables_dir)))
+
+
 def crop_index_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's crop numbering over enriched training rows."""
     return md.crop_index_table(spark, enriched_fit(spark, tables_dir, save=False).model)

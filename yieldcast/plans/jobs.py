@@ -12,6 +12,7 @@ executor costs a re-read rather than a re-parse of the topic).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +30,17 @@ from yieldcast.operators.model import (
     with_split,
 )
 from yieldcast.operators.partitioning import spread
-from yieldcast.operators.payloads import json_text_map, key_inventory, text_fields
+from yieldcast.operators.payloads import keep_parsed, key_inventory, parse_text_fields
 from yieldcast.operators.reshape import (
     AREA_SUFFIX,
     ID_FIELDS,
     PRODUCTION_SUFFIX,
     YIELD_SUFFIX,
+    CropColumns,
     Family,
     drop_incomplete,
     keep_positive,
     unpivot_families,
-    unpivot_messages,
     usable_families,
 )
 from yieldcast.sources.tables import read_table, write_table
@@ -65,6 +66,18 @@ def history_families(messages: DataFrame) -> list[Family]:
     return usable_families([r["key"] for r in keys.collect()])
 
 
+def history_fields(messages: DataFrame, families: list[Family], extra: Sequence[str] = (),
+                   keep: Sequence[str] = ()) -> tuple[DataFrame, list[CropColumns]]:
+    """Each history message's identifying, ``extra`` and family fields as text, from
+    one parse, and which columns hold which crop. Measures are named by position,
+    as two keys may differ only in case. Other payloads give nulls."""
+    ids = [*extra, *(source for source, _ in ID_FIELDS)]
+    keys = [c for f in families for c in (f.area_column, f.production_column, f.yield_column)]
+    measures = [f"measure_{i}" for i in range(len(keys))]
+    fields = parse_text_fields(messages, F.col("value").cast("string"), [*ids, *keys], keep, [*ids, *measures])
+    return fields, [CropColumns(f.crop, *measures[3 * i : 3 * i + 3]) for i, f in enumerate(families)]
+
+
 def crop_long_from_messages(messages: DataFrame, families: list[Family] | None = None) -> DataFrame:
     """History messages (a ``value`` column of JSON bytes) to long crop rows.
 
@@ -73,40 +86,35 @@ def crop_long_from_messages(messages: DataFrame, families: list[Family] | None =
     generated code. Non-object payloads give nothing; bad numbers become null
     and their row is dropped; repeated messages give repeated rows.
     """
-    fams = families if families is not None else history_families(messages)
-    messages = spread(messages.select("value"))
-    names = [src for src, _ in ID_FIELDS]
-    for f in fams:
-        names += [f.area_column, f.production_column, f.yield_column]
-    text = F.col("value").cast("string")
-    if len({n.lower() for n in names}) < len(names):
-        # Keys that differ only in case cannot be struct fields of one
-        # schema here; read them from a per-message map instead.
-        maps = messages.select(json_text_map(text).alias("m"))
-        return drop_incomplete(unpivot_messages(maps, "m", typed=True))
-    fields = messages.select(text_fields(text, names).alias("_d")).select("_d.*")
-    return drop_incomplete(unpivot_families(fields, fams, typed=True))
-
-
-def current_crop_long(messages: DataFrame) -> DataFrame:
+    families = families if families is not None else history_families(messages)
+    fields, crops = history_fields(spread(messages.select("value")), families)
+    return drop_incomplete(unpivot_families(fields, crops, typed=True))
+
+
+def newest_records(messages: DataFrame, families: list[Family]) -> tuple[DataFrame, list[CropColumns]]:
+    """The fields of the newest history message of each district code and year.
+
+    The newest has the latest ``msg_time``, then the highest partition and offset.
+    Messages without a district code or a readable year are left out.
+    """
+    sent = ["msg_time", "msg_partition", "msg_offset"]
+    fields, crops = history_fields(messages, families, ["dist_code"], sent)
+    names = [c for c in fields.columns if c not in sent]
+    dated = fields.withColumn("_year", lenient_int("year"))
+    known = keep_parsed(dated, F.col("dist_code").isNotNull() & F.col("_year").isNotNull(), dated.columns)
+    newest = known.groupBy(F.col("dist_code").alias("_code"), "_year").agg(F.max_by(F.struct(*names), F.struct(*sent)).alias("_d"))
+    return newest.select("_d.*"), crops
+
+
+def current_crop_long(messages: DataFrame, families: list[Family] | None = None) -> DataFrame:
     """Long crop rows of the newest history message of each district code and year.
 
-    Repeated runs of the topic then count once. The newest message has the latest
-    ``msg_time``, then the highest partition and offset; it replaces older ones
-    whole. Messages without a district code or a readable year are left out.
+    Repeated runs of the topic then count once: the newest message replaces older
+    ones whole (see :func:`newest_records`).
     """
-    fams = history_families(messages)
-    names = ["dist_code", *(src for src, _ in ID_FIELDS)]
-    for f in fams:
-        names += [f.area_column, f.production_column, f.yield_column]
-    parsed = messages.select(
-        text_fields(F.col("value").cast("string"), list(dict.fromkeys(names))).alias("_d"),
-        F.struct("msg_time", "msg_partition", "msg_offset").alias("_sent"),
-    )
-    known = parsed.withColumn("_code", F.col("_d.dist_code")).withColumn("_year", lenient_int("_d.year"))
-    known = known.where("_code is not null and _year is not null")
-    newest = known.groupBy("_code", "_year").agg(F.max_by("_d", "_sent").alias("_d")).select("_d.*")
-    return drop_incomplete(unpivot_families(newest, fams, typed=True, keep=["dist_code"]))
+    families = families if families is not None else history_families(messages)
+    records, crops = newest_records(messages, families)
+    return drop_incomplete(unpivot_families(records, crops, typed=True, keep=["dist_code"]))
 
 
 def crop_long_from_wide(wide: DataFrame) -> DataFrame:
@@ -233,11 +241,16 @@ def full_refresh(
     console: bool = True,
     running: ScoringQueries | None = None,
     max_per_trigger: int | None = None,
+    append: bool = False,
 ) -> Refresh:
     """The daily refresh: publish the crop file to a new history topic,
     rebuild the long and enriched tables from it, retrain and save the
     model, then (re)start the scoring stream over ``readings``.
 
+    With ``append`` the ``history`` topic may hold earlier runs: the crop file is
+    added after them and the tables are rebuilt from the whole topic, where
+    every copy counts and crop families come from old and new messages alike.
+
     ``running`` is the scoring stream of an earlier refresh; it is stopped
     once the new model is saved, and the new stream resumes from the same
     checkpoint when ``layout`` is the same. ``max_per_trigger`` bounds a
@@ -245,9 +258,9 @@ def full_refresh(
     layout = layout or RefreshLayout(fresh_path(spark, "refresh"))
     run_id = uuid.uuid4().hex
     topic = history or layout.history_topic(run_id)
-    publish_json(crop_wide, topic, nulls_as_empty=True, fresh=True)
-    # every published message carries every column of the file as a key
-    families = usable_families(crop_wide.columns)
+    publish_json(crop_wide, topic, nulls_as_empty=True, fresh=not append)
+    # on a new topic every message carries every column of the file as a key
+    families = None if append else usable_families(crop_wide.columns)
     long_rows = build_crop_long(read_topic(spark, topic), layout.crop_long, families)
     enriched = build_crop_enriched(long_rows, rain_raw, layout.crop_enriched)
     fit = train_enriched(enriched, layout.model, split_path=layout.split)

@@ -6,6 +6,10 @@
         --root hdfs:///shared/yieldcast/refresh \\
         --readings-kafka broker:9092 --readings-topic field_readings
 
+The crop file is published to a new topic folder under the root. To add it to a
+topic that holds earlier runs and rebuild from all of them, name that topic with
+``--history-kafka`` and ``--history-topic``, or with ``--history-folder``.
+
 CSV inputs (``*.csv`` paths or folders with ``--csv``) are read with every
 column as text. The scoring stream then runs until stopped, or with
 ``--drain`` only until the readings present at start are scored.
@@ -27,12 +31,21 @@ def _read(spark: SparkSession, path: str, csv: bool) -> DataFrame:
     return plain_headers(read_csv(spark, path)) if csv or path.endswith(".csv") else read_table(spark, path)
 
 
+def _topic(servers: str | None, name: str, folder: str | None) -> Topic | None:
+    if servers:
+        return Topic.kafka(name, servers)
+    return Topic.folder(folder) if folder else None
+
+
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description="Publish, rebuild, retrain and restart scoring.")
     ap.add_argument("--crop-file", required=True, help="wide crop file (Parquet, or CSV with --csv)")
     ap.add_argument("--rainfall-file", required=True, help="monthly rainfall file")
     ap.add_argument("--csv", action="store_true", help="read both files as headed CSV")
     ap.add_argument("--root", help="folder for the topic, tables, model and stream outputs")
+    ap.add_argument("--history-kafka", help="Kafka bootstrap servers of the history topic to add to")
+    ap.add_argument("--history-topic", default="crop_history", help="Kafka topic of history messages")
+    ap.add_argument("--history-folder", help="folder topic of history messages to add to, instead of Kafka")
     ap.add_argument("--readings-kafka", help="Kafka bootstrap servers of the readings topic")
     ap.add_argument("--readings-topic", default="field_readings", help="Kafka topic of readings")
     ap.add_argument("--readings-folder", help="folder topic of readings instead of Kafka")
@@ -44,12 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName("yieldcast-refresh").getOrCreate()
-    if args.readings_kafka:
-        readings = Topic.kafka(args.readings_topic, args.readings_kafka)
-    elif args.readings_folder:
-        readings = Topic.folder(args.readings_folder)
-    else:
-        readings = None
+    readings = _topic(args.readings_kafka, args.readings_topic, args.readings_folder)
+    history = _topic(args.history_kafka, args.history_topic, args.history_folder)
     trigger = {"availableNow": True} if args.drain else {"processingTime": f"{args.trigger_seconds} seconds"}
     done = full_refresh(
         spark,
@@ -61,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
         starting=args.starting or ("earliest" if args.drain else "latest"),
         max_per_trigger=args.max_per_trigger,
         console=not args.no_console,
+        history=history,
+        append=history is not None,
     )
     metrics = done.metrics.first()
     print(f"held-out rmse={metrics['rmse']} mae={metrics['mae']} r2={metrics['r2']}")

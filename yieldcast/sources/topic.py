@@ -59,12 +59,13 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers or "", **self.options}
 
 
-def _holds_messages(spark: SparkSession, path: str) -> bool:
-    """True when the folder exists and holds at least one message."""
+def next_offset(spark: SparkSession, path: str) -> int:
+    """One more than the largest offset in a topic folder; 0 if it has no messages."""
     try:
-        return not spark.read.schema(TOPIC_SCHEMA).parquet(path).isEmpty()
-    except AnalysisException:
-        return False
+        largest = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("msg_offset")).first()[0]
+    except AnalysisException:  # no such folder yet
+        return 0
+    return 0 if largest is None else largest + 1
 
 
 def encode_json(df: DataFrame, nulls_as_empty: bool = False) -> DataFrame:
@@ -90,6 +91,8 @@ def publish_json(
     The write is distributed: every task sends its own rows. With ``fresh`` a
     folder topic must not hold earlier messages, so re-runs never pile
     copies onto an old topic; for Kafka the caller must name a new topic.
+    Otherwise the messages are added, with offsets after the topic's largest, so no
+    two share partition and offset. Only one job at a time may add to a folder topic.
     """
     values = encode_json(df, nulls_as_empty)
     if topic.is_kafka:
@@ -102,11 +105,13 @@ def publish_json(
         )
         return
     spark = df.sparkSession
-    if fresh and _holds_messages(spark, topic.path):
+    start = next_offset(spark, topic.path)
+    if fresh and start:
         raise ValueError(f"topic folder {topic.path} already holds messages")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # within the partition
     messages = values.select(
         F.spark_partition_id().alias("msg_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
+        (place + F.lit(start)).alias("msg_offset"),
         F.current_timestamp().alias("msg_time"),
         F.lit(None).cast("binary").alias("msg_key"),
         "value",
