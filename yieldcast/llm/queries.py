@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of input tables: ``documents``, ``labels`` and ``benchmark``.
+"""Ready-made queries over a folder of input tables: ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each function takes a session and the folder and returns a DataFrame with one
 row per document, from whole texts and with the settings meant for production.
@@ -11,7 +11,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldcast.llm import bloom, decontaminate, fingerprints, jaccard_join, language_model, line_dedup, mixing, neighbours, quality, sharding, token_counts, toxicity
+from yieldcast.llm import (
+    bloom,
+    decontaminate,
+    fingerprints,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    merkle,
+    mixing,
+    neighbours,
+    quality,
+    sharding,
+    substrings,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from yieldcast.llm.labelled import key_remainder, labelled_texts
 from yieldcast.llm.tables import stored
 
@@ -19,6 +35,8 @@ TRAINING_ROWS = 20_000  # labelled documents a classifier is fitted on, at most
 DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.17, "es": 0.13}
 GOOD_QUALITY, TOXIC = 0.3, 0.5  # scores from which a document counts as such
 TOKEN_LIMIT = 4096
+COMPONENTS = 8  # of whitened embeddings
+REPEATED_WORDS = 20  # in a row make a passage that later places lose
 SHARDS = 8
 
 
@@ -155,3 +173,61 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = language_model.score_texts(docs, key_remainder("doc_id", 7) != 2)
     held_out = (key_remainder("doc_id", 7) == 2).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that came before, in any document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    passages = substrings.repeated_passages(docs, REPEATED_WORDS)
+    left = substrings.without_passages(docs, passages, REPEATED_WORDS, hashed=True)
+    return left.select("doc_id", "n_words", "n_removed", F.col("kept").alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents with a proof for each, tried out on lost line breaks.
+
+    Half of the documents are hashed again without their line breaks; ``verified`` tells
+    whether the root found from that still equals the manifest's.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    docs = table(spark, tables_dir, "documents").select(*fields, "text")
+    lost = F.when((key_remainder("doc_id", 2) == 0) & F.contains("text", F.lit("\n")), merkle.record_digest(*fields, F.replace("text", F.lit("\n"), F.lit(""))))
+    records = docs.select("doc_id", "source", merkle.record_digest(*fields, "text").alias("digest"), lost.alias("changed"))
+    proofs = merkle.prove_records(records, "source", "doc_id")
+    return proofs.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.col("proof").alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of each embedding, in steps of 1/1024.
+
+    ``deviation`` is the squared distance from the mean in whole numbers, null where it
+    exceeds a long. Embeddings with missing or infinite entries are left out.
+    """
+    rows = table(spark, tables_dir, "embeddings").where(whitening.is_finite("embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = stored(whitening.of_one_length(rows, "embedding").select("vec_id", steps.alias("steps")), "embedding-steps")
+    model = whitening.fit_whitening(rows, "steps", COMPONENTS)
+    error = whitening.whitened_error(rows, "steps", model)
+    count = F.lit(model.count).cast("long")
+    away = F.zip_with("steps", F.lit(model.sums.tolist()).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
+    squared = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.lit((model.deviations**2 / (model.variance or 1.0)).tolist()).cast("array<double>")
+    whole = whitening.whiten(rows.withColumn("key", F.struct("vec_id", squared.alias("deviation"))), "key", "steps", model)
+    each = whole.select("key.*", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

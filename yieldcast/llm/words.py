@@ -23,7 +23,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
-BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[FOLD]
+EXACT_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)  # tell A from a
+BYTE_VALUES = EXACT_VALUES[FOLD]
 
 _step = np.full(BLOCK, BASE, np.uint64)
 _step[0] = 1
@@ -67,8 +68,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def read_words(texts: pa.Array) -> Words:
-    """All words of the texts, in order."""
+def read_words(texts: pa.Array, values: np.ndarray = BYTE_VALUES) -> Words:
+    """All words of the texts, in order. ``values`` maps each byte to a number for the hashes."""
     data, bounds = text_bytes(texts)
     inside = ~SPACE[data]
     begins, stops = inside.copy(), inside.copy()
@@ -78,7 +79,7 @@ def read_words(texts: pa.Array) -> Words:
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, bounds), data)
+    return Words(hash_spans(data, starts, ends, values), starts, ends, np.searchsorted(starts, bounds), data)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
