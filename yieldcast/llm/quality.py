@@ -10,6 +10,7 @@ the same size whatever the corpus. Scoring is one pass without a shuffle.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from yieldcast.llm.tables import stored
 from yieldcast.llm.words import hash_spans, ngrams, read_words, slices
 
 SLOTS = 1 << 20
@@ -73,6 +75,33 @@ def word_shapes(words) -> np.ndarray:
     return hashes
 
 
+class Sample(NamedTuple):
+    """The features of all texts in one array; those of text i are from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    features: np.ndarray
+    bounds: np.ndarray
+    sign: np.ndarray
+
+    def row(self, i: int) -> np.ndarray:
+        return self.features[self.bounds[i] : self.bounds[i + 1]]
+
+
+def read_sample(rows: DataFrame) -> tuple[Sample, np.ndarray]:
+    """Features of a stored, bounded sample, and an order of its rows that depends on their content alone.
+
+    Rows come one file part at a time and are appended to one buffer, so that the Spark
+    driver holds little more than four bytes a feature.
+    """
+    found, sizes, signs, keys = bytearray(), [0], [], []
+    for row in rows.toLocalIterator():
+        found += row.features
+        sizes.append(len(row.features) // 4)
+        signs.append(1.0 if row.label else -1.0)
+        keys.append(hashlib.blake2b(row.features, digest_size=8).digest() + bytes([row.label > 0]))
+    order = np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64)
+    return Sample(np.frombuffer(found, np.uint32), np.cumsum(sizes), np.array(signs)), order
+
+
 def fit_quality(sample: DataFrame, seed: int = 1) -> QualityModel:
     """Fit on columns ``text`` and ``label`` (0 or 1) of a bounded sample.
 
@@ -87,53 +116,48 @@ def fit_quality(sample: DataFrame, seed: int = 1) -> QualityModel:
             found = [x.tobytes() for x in features(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(found, pa.binary())], ["label", "features"])
 
-    rows = sample.mapInArrow(extract, "label int, features binary").collect()
-    rows = sorted((bytes(r.features), r.label) for r in rows)
-    found = [np.frombuffer(x, np.uint32) for x, _ in rows]
-    sign = np.array([1.0 if y else -1.0 for _, y in rows])
-
-    half = np.random.default_rng(seed).random(len(rows)) < 0.5
-    margins = np.zeros(len(rows))
+    texts, order = read_sample(stored(sample.mapInArrow(extract, "label int, features binary"), "labelled-features"))
+    half = np.random.default_rng(seed).random(len(order)) < 0.5
+    margins = np.zeros(len(order))
     for side in (half, ~half):
-        own, other = np.flatnonzero(side), np.flatnonzero(~side)
-        model = _fit([found[i] for i in own], sign[own], seed)
-        margins[other] = [model.margin(found[i]) for i in other]
-    slope, intercept = fit_probability(margins, sign > 0)
-    return _fit(found, sign, seed)._replace(slope=slope, intercept=intercept)
+        model = _fit(texts, order[side], seed)
+        margins[order[~side]] = [model.margin(texts.row(i)) for i in order[~side]]
+    slope, intercept = fit_probability(margins, texts.sign > 0)
+    return _fit(texts, order, seed)._replace(slope=slope, intercept=intercept)
 
 
-def _fit(found: list[np.ndarray], sign: np.ndarray, seed: int) -> QualityModel:
+def _fit(texts: Sample, chosen: np.ndarray, seed: int) -> QualityModel:
     counts = {1: np.ones(SLOTS), -1: np.ones(SLOTS)}
-    for x, y in zip(found, sign, strict=True):
-        counts[int(y)][x] += 1
+    for i in chosen:
+        counts[int(texts.sign[i])][texts.row(i)] += 1
     ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[-1] / counts[-1].sum())
     ratios = ratios.astype(np.float32)
-    return QualityModel(ratios, coordinate_descent(found, ratios, sign, seed), 1.0, 0.0)
+    return QualityModel(ratios, coordinate_descent(texts, chosen, ratios, seed), 1.0, 0.0)
 
 
-def coordinate_descent(found, ratios, sign, seed: int, cost: float = 1.0, passes: int = 8) -> np.ndarray:
+def coordinate_descent(texts: Sample, chosen: np.ndarray, ratios: np.ndarray, seed: int, cost: float = 1.0, passes: int = 8) -> np.ndarray:
     """Weights that minimise |w|^2 / 2 + cost * sum of squared hinge losses.
 
     One dual variable per row is solved exactly at a time while the weights are
-    kept up to date. Rows are scaled to unit length.
+    kept up to date. Rows are scaled to unit length when they are used.
     """
     weights = np.zeros(len(ratios), np.float32)
-    rows = []
-    for x in found:
-        scaled = ratios[x]
-        length = np.sqrt(scaled @ scaled)
-        rows.append((x, scaled / length if length else scaled))
-    dual = np.zeros(len(rows))
+    dual = np.zeros(len(chosen))
     ridge = 1 / (2 * cost)
     order = np.random.default_rng(seed)
     for _ in range(passes):
-        for i in order.permutation(len(rows)):
-            x, scaled = rows[i]
-            gradient = sign[i] * float(weights[x] @ scaled) - 1 + ridge * dual[i]
-            new = max(dual[i] - gradient / (float(scaled @ scaled) + ridge), 0.0)
-            if new != dual[i]:
-                weights[x] += np.float32((new - dual[i]) * sign[i]) * scaled
-                dual[i] = new
+        for k in order.permutation(len(chosen)):
+            x, sign = texts.row(chosen[k]), texts.sign[chosen[k]]
+            scaled = ratios[x]
+            length = np.sqrt(scaled @ scaled)
+            if not length:
+                continue
+            scaled /= length
+            gradient = sign * float(weights[x] @ scaled) - 1 + ridge * dual[k]
+            new = max(dual[k] - gradient / (1 + ridge), 0.0)
+            if new != dual[k]:
+                weights[x] += np.float32((new - dual[k]) * sign) * scaled
+                dual[k] = new
     return weights
 
 
