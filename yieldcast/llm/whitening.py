@@ -67,7 +67,7 @@ def add_up(rows: DataFrame, vector: str, measure: Callable[[np.ndarray], np.ndar
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["at", "value"])
 
     sums = rows.select(vector).mapInArrow(partial, f"at int, value {kind}").groupBy("at").agg(F.sum("value").alias("value"))
-    return np.array([r.value for r in sums.orderBy("at").collect()])
+    return np.array([value for _, value in sorted(sums.collect())])
 
 
 def fit_whitening(rows: DataFrame, vector: str, n_components: int, steps: int | None = None, seed: int = 1) -> Whitening:
