@@ -78,8 +78,8 @@ def test_later_lines_go(spark, options, least):
     texts = {d: "\n".join(t or "" for k, t in docs if k == d) for d, _ in docs}
     table = spark.createDataFrame([*texts.items(), (99, None)], "doc_id long, text string").repartition(3)
     sets = [shingles(t, 1) for t in lines]
-    first = groups(sets, least)
-    removed = {(i // 7, i % 7) for i, g in enumerate(first) if g != i}
+    alike = lambda a, b: len(a) >= least and len(b) >= least and 100 * len(a & b) >= 80 * len(a | b)
+    removed = {(i // 7, i % 7) for i, own in enumerate(sets) if any(alike(own, earlier) for earlier in sets[:i])}
     gone = repeated_lines(table, **options)
     assert {tuple(r) for r in gone.collect()} == removed
     got = {r.doc_id: (r.text, r.removed_lines) for r in drop_lines(table, gone).collect()}
@@ -89,6 +89,14 @@ def test_later_lines_go(spark, options, least):
     assert got[99] == (None, 0)
 
 
+def test_a_line_like_none_before_it_stays(spark):
+    common = "a b c d e f g h"
+    first, last, between = f"{common} 1 2", f"{common} 3 4", f"{common} 1 3"
+    docs = spark.createDataFrame([(1, first), (2, last), (3, between)], "doc_id long, text string")
+    # the third is like both others, which are not alike
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(3, 0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")

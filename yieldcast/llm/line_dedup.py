@@ -5,26 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldcast.llm.similar_sets import describe_sets, group_similar, similar, token_rarity
+from yieldcast.llm.similar_sets import describe_sets, may_match, shared_tokens, similar, texts_of, token_rarity, verify
 from yieldcast.llm.tables import stored
 
+PLACE = ["doc_id", "line"]
+
+
+def sets_with_earlier_match(lines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The word sets (``node``) whose first line comes after the first line of a similar set.
+
+    A set is first compared with the earliest of each rare word that it has. That
+    settles most members of a large group of near copies; only the others are then
+    compared with every earlier set that shares such a word.
+    """
+    tokens = stored(shared_tokens(sets, PLACE), "shared-words")
+    own = F.struct("node", "size", "bits", "place", "first")
+    earliest = tokens.groupBy("token").agg(F.min_by(own, "first").alias("y"))
+    found = tokens.sparkSession.createDataFrame([], "node long")
+    tested = None
+    for others in (earliest, tokens.select("token", own.alias("y"))):
+        left = tokens.join(found, "node", "left_anti").select("token", own.alias("x"))
+        pairs = left.join(others, "token").where((F.col("y.first") < F.col("x.first")) & may_match("x", "y", percent))
+        pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        tested = stored(pairs, "candidate-lines")
+        texts = stored(texts_of(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct(), lines, 1), "candidate-texts")
+        matched = verify(tested, texts, 1, lambda a, b: similar(a, b, percent)).select(F.col("a").alias("node")).distinct()
+        found = stored(found.union(matched), "matched-lines")
+    return found
+
 
 def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line to remove.
 
-    Lines are alike if the Jaccard similarity of their distinct words is at least
-    ``percent``. Of lines alike directly or through others, the first stays, by
-    ``doc_id`` and place. Lines with fewer different words than ``least_words``
-    always stay; by default those are the lines without words.
+    A line goes if an earlier one, by ``doc_id`` and place, is alike: the Jaccard similarity
+    of their distinct words is at least ``percent``. Whether the earlier line goes
+    itself doesn't matter, but likeness to a third line does not count. Lines with fewer
+    different words than ``least_words`` always stay; by default those are the lines
+    without words. Rows that repeat a ``doc_id`` have equal places, of which none is earlier.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     sets = stored(describe_sets(lines, 1, percent, token_rarity(lines, 1), least_words), "lines")
-    groups = group_similar(lines, sets, 1, percent, lambda a, b: similar(a, b, percent))
-    known = sets.where("node is not null").select("doc_id", "line", "node")
-    placed = stored(known.join(groups, "node", "left").select("doc_id", "line", F.coalesce("group", "node").alias("group")), "line-groups")
-    firsts = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("lines"))
-    later = placed.join(firsts.where("lines > 1"), "group").where(F.struct("doc_id", "line") > F.col("first"))
-    return later.select("doc_id", "line")
+    matched = sets_with_earlier_match(lines, sets, percent).withColumn("matched", F.lit(True))
+    known = sets.where("node is not null").select(*PLACE, "node")
+    nodes = known.groupBy("node").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("lines"))
+    nodes = nodes.join(matched, "node", "left").where("lines > 1 or matched")
+    return known.join(nodes, "node").where((F.struct(*PLACE) > F.col("first")) | F.col("matched")).select(*PLACE)
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from yieldcast.llm import bloom
 from yieldcast.llm.tables import stored
 from yieldcast.llm.words import mix, read_words, shingle_sets, slices, sort_within
 
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 COUNTER_SLICES = 64
 SINGLE = 7  # steps of the scale for each doubling of a count
 Check = Callable[[np.ndarray, np.ndarray], bool]
@@ -42,10 +42,10 @@ def token_rarity(texts: DataFrame, n: int) -> np.ndarray:
     size = COUNTERS // COUNTER_SLICES
 
     def count(batches):
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for part in slices(batches):
             tokens, _ = shingle_sets(read_words(part.column("text")), n)
-            counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
         if counts.any():
             yield _slices(range(COUNTER_SLICES), counts.reshape(-1, size))
 
@@ -53,7 +53,7 @@ def token_rarity(texts: DataFrame, n: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
         yield _slices(sums, sums.values())
 
     schema = "slice int, counts binary"
@@ -121,12 +121,18 @@ def describe_sets(texts: DataFrame, n: int, percent: int, rarity: np.ndarray, le
     return texts.select(*[x.name for x in keys], "text").mapInArrow(describe, T.StructType([*keys, *own]))
 
 
-def shared_tokens(sets: DataFrame) -> DataFrame:
-    """``token``, ``node``, ``size``, ``bits`` and ``place``, for prefix tokens that different sets have."""
+def shared_tokens(sets: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """``token``, ``node``, ``size``, ``bits`` and ``place``, for prefix tokens that different sets have.
+
+    With ``order`` there is also ``first``, the smallest such place of the rows with that set.
+    """
     firsts = [F.first(x).alias(x) for x in ("size", "bits", "skipped", "prefix")]
+    more = ["first"] if order else []
+    if order:
+        firsts.append(F.min(F.struct(*order)).alias("first"))
     nodes = sets.where("node is not null and size(prefix) > 0").groupBy("node").agg(*firsts)
-    tokens = nodes.select("node", F.col("size").cast("int").alias("size"), "bits", "skipped", F.posexplode("prefix").alias("at", "token"))
-    tokens = tokens.select("token", "node", "size", "bits", (F.col("skipped") + F.col("at")).alias("place"))
+    tokens = nodes.select("node", F.col("size").cast("int").alias("size"), "bits", *more, "skipped", F.posexplode("prefix").alias("at", "token"))
+    tokens = tokens.select("token", "node", "size", "bits", *more, (F.col("skipped") + F.col("at")).alias("place"))
     same = Window.partitionBy("token")
     found = tokens.withColumn("_low", F.min("node").over(same)).withColumn("_high", F.max("node").over(same))
     return found.where("_low < _high").drop("_low", "_high")
@@ -203,10 +209,12 @@ def group_similar(texts: DataFrame, sets: DataFrame, n: int, percent: int, check
         mixed = placed.where("_low < _high").select("token", "node", "size", "bits", "place", "group")
         if last:
             x, y = mixed.alias("x"), mixed.alias("y")
-            pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & _may_match("x", "y", percent))
+            other = (F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
+            pairs = x.join(y, other & may_match("x", "y", percent))
         else:
             first = F.min_by(F.struct("node", "size", "bits", "place", "group"), F.struct("place", "node")).over(same)
-            pairs = mixed.select(F.struct("node", "size", "bits", "place", "group").alias("x"), first.alias("y")).where(_may_match("x", "y", percent))
+            pairs = mixed.select(F.struct("node", "size", "bits", "place", "group").alias("x"), first.alias("y"))
+            pairs = pairs.where((F.col("x.group") != F.col("y.group")) & may_match("x", "y", percent))
         ends = [f(F.col("x.node"), F.col("y.node")).alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
         pairs = stored(pairs.select(*ends).distinct().join(tested, ["a", "b"], "left_anti"), "candidates")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -217,8 +225,8 @@ def group_similar(texts: DataFrame, sets: DataFrame, n: int, percent: int, check
     return groups
 
 
-def _may_match(x: str, y: str, percent: int) -> Column:
-    """Whether two sets of different groups can be similar if this is the first token they share.
+def may_match(x: str, y: str, percent: int) -> Column:
+    """Whether two different sets can be similar if this is the first token they share.
 
     Sizes and places bound the intersection: what stands before the token on either
     side isn't shared. The bits bound the number of tokens that only one of them has.
@@ -227,8 +235,7 @@ def _may_match(x: str, y: str, percent: int) -> Column:
     most = F.least(c(x, "size") - c(x, "place"), c(y, "size") - c(y, "place"))
     sizes = c(x, "size") + c(y, "size")
     differing = F.bit_count(c(x, "bits").bitwiseXOR(c(y, "bits")))
-    near = ((100 + percent) * differing <= (100 - percent) * sizes) & (100 * most >= percent * (sizes - most))
-    return (c(x, "group") != c(y, "group")) & near
+    return ((100 + percent) * differing <= (100 - percent) * sizes) & (100 * most >= percent * (sizes - most))
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
