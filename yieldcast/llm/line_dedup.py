@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldcast.llm.similar_sets import describe_sets, may_match, shared_tokens, similar, texts_of, token_rarity, verify
@@ -20,20 +20,24 @@ def sets_with_earlier_match(lines: DataFrame, sets: DataFrame, percent: int) ->
     """
     tokens = stored(shared_tokens(sets, PLACE), "shared-words")
     own = F.struct("node", "size", "bits", "place", "first")
-    earliest = tokens.groupBy("token").agg(F.min_by(own, "first").alias("y"))
-    found = tokens.sparkSession.createDataFrame([], "node long")
-    tested = None
-    for others in (earliest, tokens.select("token", own.alias("y"))):
-        left = tokens.join(found, "node", "left_anti").select("token", own.alias("x"))
-        pairs = left.join(others, "token").where((F.col("y.first") < F.col("x.first")) & may_match("x", "y", percent))
-        pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        tested = stored(pairs, "candidate-lines")
-        texts = stored(texts_of(tested.select(F.explode(F.array("a", "b")).alias("node")).distinct(), lines, 1), "candidate-texts")
-        matched = verify(tested, texts, 1, lambda a, b: similar(a, b, percent)).select(F.col("a").alias("node")).distinct()
-        found = stored(found.union(matched), "matched-lines")
-    return found
+    earliest = F.min_by(own, "first").over(Window.partitionBy("token"))
+    tested = stored(candidates(tokens.select(own.alias("x"), earliest.alias("y")), percent), "candidate-lines")
+    found = stored(alike(tested, lines, percent), "matched-lines")
+    left = tokens.join(found, "node", "left_anti").select("token", own.alias("x"))
+    others = candidates(left.join(tokens.select("token", own.alias("y")), "token"), percent)
+    return found.union(alike(stored(others.join(tested, ["a", "b"], "left_anti"), "candidate-lines"), lines, percent))
+
+
+def candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b`` for sets ``x`` and ``y`` that may be similar, where ``y`` comes first."""
+    possible = pairs.where((F.col("y.first") < F.col("x.first")) & may_match("x", "y", percent))
+    return possible.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
+def alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The sets ``a`` (as ``node``) that are similar to one of their ``b``; texts are read for candidates alone."""
+    texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), lines, 1), "candidate-texts")
+    return verify(pairs, texts, 1, lambda a, b: similar(a, b, percent)).select(F.col("a").alias("node")).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:

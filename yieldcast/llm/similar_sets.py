@@ -28,7 +28,7 @@ from yieldcast.llm import bloom
 from yieldcast.llm.tables import stored
 from yieldcast.llm.words import mix, read_words, shingle_sets, slices, sort_within
 
-COUNTERS = 1 << 22
+COUNTERS = 1 << 20
 COUNTER_SLICES = 64
 SINGLE = 7  # steps of the scale for each doubling of a count
 Check = Callable[[np.ndarray, np.ndarray], bool]
