@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from yieldcast.operators.backtest import FORECAST_FEATURES, backtest
+from yieldcast.operators.forecast import FORECAST_FEATURES, MEASURED, backtest, forecast_next
 from yieldcast.operators.enrich import enrich, fill_rainfall_gaps, normalize_state, rainfall_seasonal
 from yieldcast.operators.model import evaluate, fit_yield_model, score
 from yieldcast.operators.reshape import keep_positive
@@ -51,6 +51,46 @@ def test_backtest_ignores_constant_features_and_later_rows(spark):
     assert backtest(table, least_years=10).count() == 0
 
 
+def test_forecasts_equal_least_squares_for_each_crop(spark, sf0001):
+    rows = keep_positive(catalog.build_crop_enriched_from_csv(spark, sf0001)).cache()
+    table, latest = rows.toPandas(), rows.agg(F.max("year")).first()[0]
+    rain = rainfall_seasonal(catalog.table(spark, sf0001, "rainfall_monthly")).toPandas().groupby("state")[["annual_rainfall", "kharif_rainfall"]].mean()
+    got = {(r["state"], r["district"], r["crop"]): r for r in catalog.forecast_next_season(spark, sf0001).collect()}
+    grown = table[table.year == latest].groupby(["state", "district", "crop"]).area.mean()
+    assert set(got) == set(grown.index)
+    for (state, district, crop), area in grown.items():
+        own = table[table.crop == crop]
+        x = own[MEASURED].to_numpy(float)
+        middle, width = x.mean(axis=0), x.std(axis=0)
+        varies = width > 1e-9
+        x = (x - middle)[:, varies] / width[varies]
+        if np.linalg.matrix_rank(x) < varies.sum() or len(x) <= varies.sum():
+            continue
+        weights = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), own["yield"].to_numpy(), rcond=None)[0]
+        annual, kharif = rain.loc[state]
+        point = {"year": latest + 1, "area": area, "annual_rainfall": annual, "kharif_rainfall": kharif,
+                 "soil_moisture_index": kharif / 1000 + 0.1, "soil_quality_index": annual / 3000 + 0.15}
+        at = ((np.array([point[f] for f in MEASURED]) - middle)[varies] / width[varies])
+        row = got[state, district, crop]
+        assert (row["year"], row["area"]) == (latest + 1, pytest.approx(area))
+        assert row["forecast"] == pytest.approx(weights[0] + weights[1:] @ at, rel=1e-5, abs=1e-3)
+    assert forecast_next(rows.limit(0), rainfall_seasonal(catalog.table(spark, sf0001, "rainfall_monthly"))).count() == 0
+
+
+def test_only_a_better_model_replaces_the_stored_one(spark, sf0001):
+    enriched = catalog.build_crop_enriched_from_csv(spark, sf0001)
+    path = fresh_path(spark, "test-model")
+    fit = jobs.train_enriched(enriched)
+    first = jobs.promote_if_better(fit, path).first()
+    assert (first["old_rmse"], first["replaced"], first["test_rows"]) == (None, True, fit.test.count())
+    again = jobs.promote_if_better(fit, path).first()
+    assert again["replaced"] is False and again["old_rmse"] == again["new_rmse"] == pytest.approx(fit.metrics().first()["rmse"])
+    worse = jobs.train_enriched(enriched.withColumn("yield", F.when(F.col("year") % 2 == 0, 1.0).otherwise(F.col("yield"))))
+    worse.test = fit.test
+    assert jobs.promote_if_better(worse, path).first()["replaced"] is False
+    assert jobs.promote_if_better(fit, path).first()["old_rmse"] == again["old_rmse"]
+
+
 def _versions(messages) -> set[tuple]:
     """The version rows by a plain loop over the runs."""
     runs = defaultdict(dict)

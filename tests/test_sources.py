@@ -100,3 +100,10 @@ def test_file_row_counts(spark):
     write_table(spark.range(0, 30, 1, 3), path)
     counts = sorted(r["rows"] for r in file_row_counts(read_table(spark, path)).collect())
     assert counts == [10, 10, 10]
+
+
+def test_line_breaks_inside_values_survive(spark):
+    rows = [("a\nb", "1"), ('"x",\r\ny', None), ("plain", "2")]
+    path = fresh_path(spark, "test-csv")
+    write_csv(spark.createDataFrame(rows, "name string, n string").repartition(2), path)
+    assert sorted(map(tuple, read_csv(spark, path, multi_line=True).collect()), key=repr) == sorted(rows, key=repr)

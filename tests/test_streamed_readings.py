@@ -7,15 +7,18 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from yieldcast.operators.model import load_model, score
+from yieldcast.operators.model import fit_yield_model, load_model, score
 from yieldcast.operators.payloads import READING_MEASURES, parse_readings
 from yieldcast.plans import catalog, jobs
 from yieldcast.sources.topic import TOPIC_SCHEMA, Topic, append_messages, publish_json, read_topic, read_topic_stream
 from yieldcast.streaming.completion import score_completed, usual_rainfall
+from yieldcast.streaming.daily_models import FOLLOWED, add_model, start_following
 from yieldcast.streaming.hourly import hourly_predictions, start_hourly
 from yieldcast.streaming.quarantine import rejected_readings
-from yieldcast.streaming.scoring import check_readings, score_readings
+from yieldcast.streaming.retries import distinct_readings
+from yieldcast.streaming.scoring import check_readings, score_readings, stream_to_table
 from yieldcast.workspace import fresh_path
 
 GOOD = {"year": 2019, "crop": "RICE", "area": 10.5, "production": 20.0, "annual_rainfall": 900.0,
@@ -100,6 +103,45 @@ def test_missing_rainfall_is_filled_in_and_nothing_else(spark, fit):
     assert [got[0]["prediction"]] == [r["prediction"] for r in scored]
 
 
+def _drain(query):
+    assert query.awaitTermination(300)
+
+
+def test_retries_are_stored_once_across_restarts(spark, sf0001):
+    messages = catalog.table(spark, sf0001, "field_readings")
+    topic = Topic.folder(fresh_path(spark, "test-readings"))
+    path, checkpoint = fresh_path(spark, "test-distinct"), fresh_path(spark, "test-ckpt")
+    want = sorted(map(repr, distinct_readings(messages).collect()))
+    assert len(want) == len({r["value"] for r in check_readings(parse_readings(messages, keep=["value"]), observe=False).collect()})
+    for _ in range(2):  # the second time every message comes again
+        append_messages(messages.repartition(3), topic)
+        stream = distinct_readings(read_topic_stream(spark, topic, "earliest", 1))
+        _drain(stream_to_table(stream, path, checkpoint, {"availableNow": True}))
+        assert sorted(map(repr, spark.read.schema(stream.schema).parquet(path).collect())) == want
+
+
+def test_readings_follow_the_models_of_their_days(spark, fit, sf0001):
+    other = fit_yield_model(fit.train.withColumn("yield", F.col("yield") + 1000), fit.features)
+    index, path, checkpoint = fresh_path(spark, "test-index"), fresh_path(spark, "test-followed"), fresh_path(spark, "test-ckpt")
+    topic = Topic.folder(fresh_path(spark, "test-readings"))
+
+    def send(offset, *days):
+        # made-up readings, equal but for their day
+        rows = [(0, offset + i, dt.datetime(2026, 1, d, 0, 0, tzinfo=dt.timezone.utc), None, json.dumps(GOOD).encode()) for i, d in enumerate(days)]
+        append_messages(spark.createDataFrame(rows, TOPIC_SCHEMA), topic)
+        _drain(start_following(read_topic_stream(spark, topic, "earliest"), index, path, checkpoint, {"availableNow": True}))
+        return {r["msg_offset"]: (r["model_day"] and r["model_day"].day, r["prediction"]) for r in spark.read.schema(FOLLOWED).parquet(path).collect()}
+
+    assert send(0, 5) == {0: (None, None)}  # no model yet
+    add_model(spark, fit.model, dt.date(2026, 1, 5), index)
+    got = send(1, 5, 6)
+    assert got[1] == (None, None) and got[2][0] == 5
+    add_model(spark, other, dt.date(2026, 1, 8), index)
+    got = send(3, 6, 8, 9)  # the first of them is late
+    assert got[3] == got[4] == got[2]
+    assert got[5] == (8, pytest.approx(got[2][1] + 1000))
+
+
 def test_a_topic_is_continued_without_repeating_offsets(spark, sf0001):
     topic = Topic.folder(fresh_path(spark, "test-topic"))
     history = catalog.table(spark, sf0001, "crop_topic")

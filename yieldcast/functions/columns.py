@@ -82,14 +82,24 @@ def keyed_uniform(salt: str, *keys: str | Column) -> Column:
     return F.conv(head, 16, 10).cast("bigint") / F.lit(HASH_SPAN)
 
 
+def soil_moisture_level(kharif: str | Column) -> Column:
+    """The part of the moisture index that rainfall explains."""
+    return _col(kharif) / F.lit(1000.0)
+
+
+def soil_quality_level(annual: str | Column) -> Column:
+    """The part of the quality index that rainfall explains."""
+    return _col(annual) / F.lit(3000.0)
+
+
 def soil_moisture_index(kharif: str | Column, u: Column) -> Column:
     """round(kharif_rainfall / 1000 + 0.2 * u, 3), halves away from zero."""
-    return F.round(_col(kharif) / F.lit(1000.0) + u * F.lit(0.2), 3)
+    return F.round(soil_moisture_level(kharif) + u * F.lit(0.2), 3)
 
 
 def soil_quality_index(annual: str | Column, u: Column) -> Column:
     """round(annual_rainfall / 3000 + 0.3 * u, 3), halves away from zero."""
-    return F.round(_col(annual) / F.lit(3000.0) + u * F.lit(0.3), 3)
+    return F.round(soil_quality_level(annual) + u * F.lit(0.3), 3)
 
 
 def utc_day(time: str | Column) -> Column:

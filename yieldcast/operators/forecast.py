@@ -1,6 +1,6 @@
-"""How well the yield model forecasts a coming year, for every year with enough history.
+"""Yield forecasts for a coming year, and how good those of past years would have been.
 
-A least-squares fit needs only sums of products, and those of all earlier years are
+The forecasts fit one model per crop, the backtest one per year. A least-squares fit needs only sums of products, and those of all earlier years are
 the sums up to the year before plus one more year. So the rows are read once for
 the sums of each year and crop, whatever the number of years tested, instead of
 once per fit. The crop number changes from year to year, but it is the same for all
@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldcast.functions.columns import soil_moisture_level, soil_quality_level
 from yieldcast.operators.model import ENRICHED_FEATURES, LABEL, error_metrics
 
 # nobody knows a coming year's production
@@ -20,24 +21,23 @@ FORECAST_FEATURES = [f for f in ENRICHED_FEATURES if f != "production"]
 MEASURED = [f for f in FORECAST_FEATURES if f != "crop_index"]
 
 
-def yearly_sums(rows: DataFrame, columns: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """(year, crop) keys, and for each the row count, sums and sums of products of the
+def sums_by(rows: DataFrame, groups: list[str], columns: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """The groups' keys in order, and for each the row count, sums and sums of products of the
     columns as one square matrix. Values are shifted by the overall means and divided
-    by the overall deviations, returned as two rows, so that no digits are lost."""
+    by the overall deviations, returned as two rows, so that no digits are lost.
+    One row per group reaches the Spark driver."""
     spans = rows.agg(*[F.struct(F.avg(c), F.stddev_pop(c)).alias(c) for c in columns]).first()
     scale = np.array([[spans[c][0] or 0.0, spans[c][1] or 1.0] for c in columns]).T
     values = [F.lit(1.0), *[(F.col(c) - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(columns, *scale, strict=True)]]
     size = len(values)
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
-    sums = rows.groupBy("year", "crop").agg(F.array(*[F.sum(values[i] * values[j]) for i, j in pairs]).alias("sums"))
-    keys, matrices = [], np.zeros((0, size, size))
-    found = sums.orderBy("year", "crop").collect()  # one row per year and crop
+    sums = rows.groupBy(*groups).agg(F.array(*[F.sum(values[i] * values[j]) for i, j in pairs]).alias("sums"))
+    found = sorted(sums.collect(), key=lambda r: tuple(r[g] for g in groups))
+    matrices = np.zeros((len(found), size, size))
     if found:
-        matrices = np.zeros((len(found), size, size))
         first, second = np.array(pairs).T
         matrices[:, first, second] = matrices[:, second, first] = [r["sums"] for r in found]
-        keys = [(r["year"], r["crop"]) for r in found]
-    return keys, matrices, scale
+    return [tuple(r[g] for g in groups) for r in found], matrices, scale
 
 
 def solve(moments: np.ndarray) -> np.ndarray:
@@ -56,6 +56,24 @@ def solve(moments: np.ndarray) -> np.ndarray:
     return weights
 
 
+def unscaled(constant: float, weights: np.ndarray, scale: np.ndarray) -> tuple[float, np.ndarray]:
+    """The constant and weights for values that are not shifted and divided."""
+    slopes = weights * scale[1, -1] / scale[1, :-1]
+    return float(scale[0, -1] + constant * scale[1, -1] - slopes @ scale[0, :-1]), slopes
+
+
+def with_forecast(rows: DataFrame, output: str) -> DataFrame:
+    """The model's value from its columns ``_base`` and one ``_slope_`` per measured feature, which go."""
+    slopes = [f"_slope_{f}" for f in MEASURED]
+    value = F.col("_base")
+    for feature, slope in zip(MEASURED, slopes, strict=True):
+        value = value + F.col(slope) * F.col(feature)
+    return rows.withColumn(output, value).drop("_base", *slopes)
+
+
+SLOPES = ", ".join(f"_slope_{f} double" for f in MEASURED)
+
+
 def yearly_models(keys: list[tuple], sums: np.ndarray, scale: np.ndarray, least_years: int) -> list[tuple]:
     """``year``, ``crop``, ``training_rows``, ``base`` and one weight per measured feature,
     for each tested year and crop in it. ``base`` includes the crop's number."""
@@ -77,8 +95,7 @@ def yearly_models(keys: list[tuple], sums: np.ndarray, scale: np.ndarray, least_
             moments = np.insert(np.insert(total, 1, by_number, axis=0), 1, 0.0, axis=1)
             moments[:, 1] = [by_number[0], number**2 @ counts, *by_number[1:]]
             weights = solve(moments)
-            slopes = weights[2:] * scale[1, -1] / scale[1, :-1]
-            constant = scale[0, -1] + weights[0] * scale[1, -1] - slopes @ scale[0, :-1]
+            constant, slopes = unscaled(weights[0], weights[2:], scale)
             for k in own:
                 crop = keys[k][1]
                 base = constant + weights[1] * scale[1, -1] * number[place[crop]]
@@ -96,12 +113,35 @@ def backtest(rows: DataFrame, least_years: int = 20) -> DataFrame:
     crop numbering and scaling come from earlier years alone. One row of sums per
     year and crop reaches the Spark driver.
     """
-    models = yearly_models(*yearly_sums(rows, [*MEASURED, LABEL]), least_years)
-    slopes = [f"_slope_{f}" for f in MEASURED]
-    schema = "year int, crop string, training_rows bigint, _base double, " + ", ".join(f"{s} double" for s in slopes)
+    models = yearly_models(*sums_by(rows, ["year", "crop"], [*MEASURED, LABEL]), least_years)
+    schema = f"year int, crop string, training_rows bigint, _base double, {SLOPES}"
     tested = rows.join(rows.sparkSession.createDataFrame(models, schema), ["year", "crop"])
-    forecast = F.col("_base")
-    for feature, slope in zip(MEASURED, slopes, strict=True):
-        forecast = forecast + F.col(slope) * F.col(feature)
-    scored = tested.withColumn("prediction", forecast)
+    scored = with_forecast(tested, "prediction")
     return scored.groupBy("year", "training_rows").agg(F.count(F.lit(1)).alias("test_rows"), *error_metrics())
+
+
+def forecast_next(rows: DataFrame, rain: DataFrame) -> DataFrame:
+    """The yield that each district and crop of the latest year can expect in the next, under normal rainfall.
+
+    ``rows`` are enriched rows with positive yield and ``rain`` is the cleaned rainfall,
+    whose mean over all years counts as a state's normal. Every crop has a model of its
+    own, in which a feature that never changes has no influence. ``area`` is the mean
+    of the district's rows in the latest year.
+    """
+    keys, sums, scale = sums_by(rows, ["crop"], [*MEASURED, LABEL])
+    models = []
+    for (crop,), moments in zip(keys, sums, strict=True):
+        weights = solve(moments)
+        constant, slopes = unscaled(weights[0], weights[1:], scale)
+        models.append((crop, constant, *map(float, slopes)))
+    latest = rows.agg(F.max("year")).first()[0]
+    grown = rows.where(F.col("year") == F.lit(latest).cast("int")).groupBy("state", "district", "crop").agg(F.avg("area").alias("area"))
+    normal = rain.groupBy("state").agg(*[F.avg(c).alias(c) for c in ("annual_rainfall", "kharif_rainfall")])
+    # the soil indices without their noise, at its mean
+    expected = grown.join(normal, "state", "left").withColumns({
+        "year": F.lit(latest).cast("int") + 1,
+        "soil_moisture_index": soil_moisture_level("kharif_rainfall") + 0.1,
+        "soil_quality_index": soil_quality_level("annual_rainfall") + 0.15,
+    })
+    known = expected.join(rows.sparkSession.createDataFrame(models, f"crop string, _base double, {SLOPES}"), "crop")
+    return with_forecast(known, "forecast").select("state", "district", "crop", "year", "area", "forecast")

@@ -157,6 +157,11 @@ def fit_yield_model(train: DataFrame, features: Sequence[str], unseen: str = "ke
         cached.unpersist()
 
 
+def fit_features(train: DataFrame, features: Sequence[str], unseen: str = "keep") -> PipelineModel:
+    """The pipeline's crop index, feature vector and scaling, without the regression."""
+    return Pipeline(stages=yield_pipeline(features, unseen).getStages()[:-1]).fit(train)
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Appends ``prediction`` (not clamped; it may be negative)."""
     return model.transform(df)

@@ -14,6 +14,7 @@ shared checkpoint folder (see :mod:`yieldcast.workspace`).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from yieldcast.operators import enrich as en
 from yieldcast.operators import model as md
 from yieldcast.operators import payloads as pl
 from yieldcast.operators import reshape as rs
-from yieldcast.operators.backtest import backtest
+from yieldcast.operators.forecast import backtest, forecast_next
 from yieldcast.operators.spellings import match_states
 from yieldcast.plans import jobs, revisions
 from yieldcast.sources.csv import plain_headers
@@ -284,6 +285,18 @@ def enriched_fit(spark: SparkSession, tables_dir: str, save: bool = True) -> md.
     return jobs.train_enriched(_enriched_table(spark, tables_dir), path, split_path=fresh_path(spark, "split"))
 
 
+def fit_history(spark: SparkSession, tables_dir: str, messages: DataFrame) -> md.Fit | None:
+    """The enriched model of some history messages; None if they give no training rows."""
+    try:
+        families = jobs.history_families(messages)
+    except ValueError:  # no message names a whole crop family
+        return None
+    rows = rs.keep_positive(_enriched_table(spark, tables_dir, messages, families))
+    if md.with_split(rows).where("is_train").isEmpty():
+        return None
+    return jobs.train_enriched(rows, split_path=fresh_path(spark, "split"))
+
+
 def train_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out RMSE, MAE and R² of the enriched model, which is saved."""
     return enriched_fit(spark, tables_dir).metrics()
@@ -294,27 +307,49 @@ def backtest_next_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest(rs.keep_positive(build_crop_enriched_from_csv(spark, tables_dir)))
 
 
+def forecast_next_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yield each district and crop can expect next season under normal rainfall."""
+    return forecast_next(rs.keep_positive(build_crop_enriched_from_csv(spark, tables_dir)), _rain(spark, tables_dir))
+
+
+def promote_better_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the model of all runs but the newest, retrains with that run too, and
+    replaces the stored model only if the new one predicts held-out rows better."""
+    messages = _history(spark, tables_dir)
+    newest = messages.agg(F.max(utc_day("msg_time"))).first()[0]
+    path = fresh_path(spark, "model-promoted")
+    earlier = fit_history(spark, tables_dir, messages.where(utc_day("msg_time") < F.lit(newest)))
+    if earlier:
+        md.save_model(earlier.model, path)
+    return jobs.promote_if_better(enriched_fit(spark, tables_dir, save=False), path)
+
+
+def _features(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The enriched model's feature stages and the training rows they were fitted on."""
+    rows = rs.keep_positive(_enriched_table(spark, tables_dir))
+    train, _ = jobs.stored_split(rows, fresh_path(spark, "split"))
+    return md.fit_features(train, md.ENRICHED_FEATURES), train
+
+
 def crop_index_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's crop numbering over enriched training rows."""
-    return md.crop_index_table(spark, enriched_fit(spark, tables_dir, save=False).model)
+    return md.crop_index_table(spark, _features(spark, tables_dir)[0])
 
 
 def enriched_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training row's eight model features as one ordered array."""
-    fit = enriched_fit(spark, tables_dir, save=False)
-    rows = md.feature_arrays(fit.model, fit.train)
+    rows = md.feature_arrays(*_features(spark, tables_dir))
     return rows.select("state", "district", "year", "crop", "yield", "features")
 
 
 def feature_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training mean and sample standard deviation of each model feature."""
-    return md.feature_statistics(spark, enriched_fit(spark, tables_dir, save=False).model, md.ENRICHED_FEATURES)
+    return md.feature_statistics(spark, _features(spark, tables_dir)[0], md.ENRICHED_FEATURES)
 
 
 def standardized_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training row's features scaled by the training statistics."""
-    fit = enriched_fit(spark, tables_dir, save=False)
-    rows = md.feature_arrays(fit.model, fit.train, scaled=True)
+    rows = md.feature_arrays(*_features(spark, tables_dir), scaled=True)
     return rows.select("state", "district", "year", "crop", "yield", "scaled")
 
 

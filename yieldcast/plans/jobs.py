@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,11 @@ from yieldcast.operators.model import (
     BASELINE_FEATURES,
     ENRICHED_FEATURES,
     Fit,
+    error_metrics,
     fit_yield_model,
+    load_model,
     save_model,
+    score,
     split_train_test,
     with_split,
 )
@@ -170,6 +174,26 @@ def train_enriched(enriched: DataFrame, model_path: str | None = None,
     return Fit(model, train, test, list(features), model_path)
 
 
+def promote_if_better(fit: Fit, path: str) -> DataFrame:
+    """Replaces the model stored at ``path`` only if the new fit predicts its held-out rows better.
+
+    Returns one row: ``test_rows``, ``old_rmse``, ``new_rmse`` and ``replaced``. Without a
+    stored model ``old_rmse`` is null and the new one is stored. A crop that a model has
+    not seen gets its extra index.
+    """
+    spark = fit.test.sparkSession
+    try:
+        stored = load_model(spark, path)
+    except AnalysisException:  # nothing is stored there yet
+        stored = None
+    errors = {name: score(model, fit.test).agg(*error_metrics()).first()["rmse"] if model else None for name, model in (("old", stored), ("new", fit.model))}
+    better = stored is None or (errors["new"] is not None and errors["new"] < errors["old"])
+    if better:
+        save_model(fit.model, path)
+    row = (fit.test.count(), errors["old"], errors["new"], better)
+    return spark.createDataFrame([row], "test_rows bigint, old_rmse double, new_rmse double, replaced boolean")
+
+
 def train_baseline(crop_long: DataFrame, model_path: str | None = None,
                    features: list[str] = BASELINE_FEATURES, split_path: str | None = None) -> Fit:
     """The four-feature model over all long rows (no label filter), where a
