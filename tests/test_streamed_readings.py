@@ -14,7 +14,7 @@ from yieldcast.operators.payloads import READING_MEASURES, parse_readings
 from yieldcast.plans import catalog, jobs
 from yieldcast.sources.topic import TOPIC_SCHEMA, Topic, append_messages, publish_json, read_topic, read_topic_stream
 from yieldcast.streaming.completion import score_completed, usual_rainfall
-from yieldcast.streaming.daily_models import FOLLOWED, add_model, start_following
+from yieldcast.streaming.daily_models import add_model, followed_predictions, start_following
 from yieldcast.streaming.hourly import hourly_predictions, start_hourly
 from yieldcast.streaming.quarantine import rejected_readings
 from yieldcast.streaming.retries import distinct_readings
@@ -130,7 +130,7 @@ def test_readings_follow_the_models_of_their_days(spark, fit, sf0001):
         rows = [(0, offset + i, dt.datetime(2026, 1, d, 0, 0, tzinfo=dt.timezone.utc), None, json.dumps(GOOD).encode()) for i, d in enumerate(days)]
         append_messages(spark.createDataFrame(rows, TOPIC_SCHEMA), topic)
         _drain(start_following(read_topic_stream(spark, topic, "earliest"), index, path, checkpoint, {"availableNow": True}))
-        return {r["msg_offset"]: (r["model_day"] and r["model_day"].day, r["prediction"]) for r in spark.read.schema(FOLLOWED).parquet(path).collect()}
+        return {r["msg_offset"]: (r["model_day"] and r["model_day"].day, r["prediction"]) for r in followed_predictions(spark, path).collect()}
 
     assert send(0, 5) == {0: (None, None)}  # no model yet
     add_model(spark, fit.model, dt.date(2026, 1, 5), index)

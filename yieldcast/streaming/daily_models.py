@@ -69,3 +69,8 @@ def start_following(stream: DataFrame, index: str, path: str, checkpoint: str, t
             dated.unpersist()
 
     return apply_trigger(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger).start()
+
+
+def followed_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The scored readings of all batches so far."""
+    return spark.read.schema(FOLLOWED).parquet(path).select("msg_partition", "msg_offset", "model_day", "prediction")
