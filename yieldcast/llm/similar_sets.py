@@ -125,17 +125,19 @@ def shared_tokens(sets: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """``token``, ``node``, ``size``, ``bits`` and ``place``, for prefix tokens that different sets have.
 
     With ``order`` there is also ``first``, the smallest such place of the rows with that set.
+    Most tokens turn out to be in one set alone, so they are exchanged without the
+    set's data, which only the others get.
     """
-    firsts = [F.first(x).alias(x) for x in ("size", "bits", "skipped", "prefix")]
-    more = ["first"] if order else []
-    if order:
-        firsts.append(F.min(F.struct(*order)).alias("first"))
-    nodes = sets.where("node is not null and size(prefix) > 0").groupBy("node").agg(*firsts)
-    tokens = nodes.select("node", F.col("size").cast("int").alias("size"), "bits", *more, "skipped", F.posexplode("prefix").alias("at", "token"))
-    tokens = tokens.select("token", "node", "size", "bits", *more, (F.col("skipped") + F.col("at")).alias("place"))
+    known = sets.where("node is not null and size(prefix) > 0").groupBy("node")
+    firsts = [F.min(F.struct(*order)).alias("first")] if order else []
+    described = known.agg(F.first("size").cast("int").alias("size"), F.first("bits").alias("bits"), *firsts)
+    prefixes = known.agg(F.first("skipped").alias("skipped"), F.first("prefix").alias("prefix"))
+    tokens = prefixes.select("node", "skipped", F.posexplode("prefix").alias("at", "token"))
+    tokens = tokens.select("token", "node", (F.col("skipped") + F.col("at")).alias("place"))
     same = Window.partitionBy("token")
     found = tokens.withColumn("_low", F.min("node").over(same)).withColumn("_high", F.max("node").over(same))
-    return found.where("_low < _high").drop("_low", "_high")
+    found = found.where("_low < _high").drop("_low", "_high")
+    return found.join(described, "node").select("token", "node", "size", "bits", *(["first"] if order else []), "place")
 
 
 def texts_of(nodes: DataFrame, texts: DataFrame, n: int) -> DataFrame:
