@@ -39,7 +39,7 @@ def expected(rows, text, order):
     return len(own), sum(grams[0][w,] > 0 for w in own), total, base, score
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 24), (2, 60), (3, 100)])
+@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 24), (2, 60), (3, 100), (3, 1)])
 def test_scores_equal_a_model_in_memory(spark, monkeypatch, order, block_bytes):
     monkeypatch.setattr(lm, "BLOCK_BYTES", block_bytes)
     texts = ["a b a b c", "A b\tC d", "", None, "  \n ", "a b a b c", "é Ü x", "x " * 300, "unseen words only", "a"]
@@ -51,13 +51,16 @@ def test_scores_equal_a_model_in_memory(spark, monkeypatch, order, block_bytes):
         assert got[i] == pytest.approx(expected([(t, x) for _, t, x, _ in rows], text, order))
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 2000])
-def test_packed_hashes_stay_apart(buckets):
+@pytest.mark.parametrize("bits", [1, 3, 11])
+def test_packed_hashes_stay_apart(bits):
     keys = np.array([0, 1, 2, 1 << 23, (1 << 23) + 1, 1 << 62, (1 << 62) + 1, (1 << 64) - 2, (1 << 64) - 1], np.uint64)
-    packed, cuts = lm.deal_keys(keys, buckets)
-    found = [(k << 64) // buckets + int(x) for k, part in enumerate(packed) for x in lm.unpack_keys(part)]
+    found, shortened = [], []
+    for number, a, b in lm.deal_keys(keys, bits):
+        assert a < b
+        found += [(number << 64 - bits) + int(x) for x in lm.unpack_keys(lm.pack_keys(keys[a:b], bits))]
+        shortened += [(number << 20 - bits) + int(x) for x in lm.unpack_keys(lm.pack_keys(keys[a:b], bits, 20))]
     assert found == keys.tolist()
-    assert [len(lm.unpack_keys(part)) for part in packed] == np.diff(cuts).tolist()
+    assert shortened == (keys >> np.uint64(44)).tolist()
 
 
 def test_no_documents_and_no_training(spark):
