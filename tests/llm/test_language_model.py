@@ -54,13 +54,11 @@ def test_scores_equal_a_model_in_memory(spark, monkeypatch, order, block_bytes):
 @pytest.mark.parametrize("bits", [1, 3, 11])
 def test_packed_hashes_stay_apart(bits):
     keys = np.array([0, 1, 2, 1 << 23, (1 << 23) + 1, 1 << 62, (1 << 62) + 1, (1 << 64) - 2, (1 << 64) - 1], np.uint64)
-    found, shortened = [], []
+    found = []
     for number, a, b in lm.deal_keys(keys, bits):
         assert a < b
         found += [(number << 64 - bits) + int(x) for x in lm.unpack_keys(lm.pack_keys(keys[a:b], bits))]
-        shortened += [(number << 20 - bits) + int(x) for x in lm.unpack_keys(lm.pack_keys(keys[a:b], bits, 20))]
     assert found == keys.tolist()
-    assert shortened == (keys >> np.uint64(44)).tolist()
 
 
 def test_no_documents_and_no_training(spark):

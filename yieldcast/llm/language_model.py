@@ -8,9 +8,8 @@ added and the shorter context is tried.
 
 The automaton of a whole corpus fits no machine, so documents are dealt into
 blocks of bounded size, each with the part of the automaton that its own texts can
-reach. Most n-grams of a block are in no other, so blocks first exchange a few bits
-of each hash, which shows what may also be elsewhere. Only the counts of those are
-added up and sent back; for the others the block's own count is the total.
+reach. A block counts its n-grams, the counts are added up by n-gram, and the
+totals are sent back to it.
 """
 
 from __future__ import annotations
@@ -25,8 +24,7 @@ from pyspark.sql import functions as F
 from yieldcast.llm.words import ngrams, read_words, slices
 
 END = np.uint64(0x1F83D9ABFB41BD6B)  # the token after a text's last word
-BLOCK_BYTES = 10 << 20
-SPARE_BITS = 3  # that short hashes have beyond those that number the corpus's bytes
+BLOCK_BYTES = 16 << 20
 
 
 class Totals(NamedTuple):
@@ -58,15 +56,14 @@ def deal_keys(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
     return list(zip(numbers[begins].tolist(), begins, [*begins[1:], len(keys)]))
 
 
-def pack_keys(keys: np.ndarray, bits: int, width: int = 64) -> bytes:
-    """The first ``width`` bits of one bucket's hashes.
+def pack_keys(keys: np.ndarray, bits: int) -> bytes:
+    """One bucket's hashes, packed without loss.
 
     Each hash is kept as its distance from the one before it, or from the bucket's
     lower end, in as many bytes as the largest distance needs. The first byte is
     that number.
     """
-    inner = (keys << np.uint64(bits)) >> np.uint64(bits + 64 - width)
-    steps = np.diff(inner, prepend=np.uint64(0))
+    steps = np.diff((keys << np.uint64(bits)) >> np.uint64(bits), prepend=np.uint64(0))
     size = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
     return bytes([size]) + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
 
@@ -98,12 +95,6 @@ def training_totals(docs: DataFrame, bits: int) -> Totals:
     return Totals(sums[0] or 0, sums[1] or 0)
 
 
-def _block_keys(table: pa.Table, order: int) -> np.ndarray:
-    """The sorted distinct hashes of the block's n-grams up to ``order``."""
-    tokens, offsets = read_tokens(table["text"].combine_chunks())
-    return np.unique(np.concatenate([ngrams(tokens, offsets, k)[0] for k in range(1, order + 1)]))
-
-
 def _block_counts(table: pa.Table, order: int):
     """The block's n-grams up to ``order``, their training counts, and which one ends at each token.
 
@@ -125,7 +116,7 @@ def _block_counts(table: pa.Table, order: int):
     return keys, counts, ends, offsets
 
 
-def score_texts(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, order: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` and ``score``.
 
@@ -138,31 +129,13 @@ def score_texts(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     bits = max(blocks - 1, 1).bit_length()  # about as many buckets as blocks
-    short = min(max(size.bit_length(), bits) + SPARE_BITS, 64)
     totals = training_totals(docs, bits)
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
-    def announce(table: pa.Table) -> pa.Table:
-        keys, block = _block_keys(table, order), table["block"][0].as_py()
-        return pa.Table.from_pylist(
-            [{"block": block, "bucket": k, "keys": pack_keys(keys[a:b], bits, short)} for k, a, b in deal_keys(keys, bits)], schema=ANNOUNCED
-        )
-
-    def compare(table: pa.Table) -> pa.Table:
-        keys = [unpack_keys(x.as_py()) for x in table["keys"]]
-        _, number, holders = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        parts = np.split((holders > 1)[number], np.cumsum([len(x) for x in keys])[:-1])
-        shared = pa.array([np.packbits(x).tobytes() for x in parts], pa.binary())
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "shared": shared})
-
-    def count(table: pa.Table, replies: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return COUNTED.empty_table()
+    def count(table: pa.Table) -> pa.Table:
         keys, counts, _, _ = _block_counts(table, order)
-        rows = replies.sort_by("bucket").to_pylist()
-        for row, (_, a, b) in zip(rows, deal_keys(keys, bits), strict=True):
-            own = a + _places(row["shared"])
-            row |= {"keys": pack_keys(keys[own], bits), "counts": counts[own].astype(np.uint32).tobytes()}
+        block, counts = table["block"][0].as_py(), counts.astype(np.uint32)
+        rows = [{"bucket": k, "block": block, "keys": pack_keys(keys[a:b], bits), "counts": counts[a:b].tobytes()} for k, a, b in deal_keys(keys, bits)]
         return pa.Table.from_pylist(rows, schema=COUNTED)
 
     def add_up(table: pa.Table) -> pa.Table:
@@ -175,15 +148,14 @@ def score_texts(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
         kind = np.uint32 if sums.max(initial=0) < 1 << 32 else np.int64
         found = [sums[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:])]
         width = pa.array([np.dtype(kind).itemsize] * len(found), pa.int32())
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "shared": table["shared"], "width": width, "totals": pa.array(found, pa.binary())})
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "width": width, "totals": pa.array(found, pa.binary())})
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return SCORES.empty_table()
-        keys, counts, ends, offsets = _block_counts(table, order)
+        _, _, ends, offsets = _block_counts(table, order)
         rows = replies.sort_by("bucket").to_pylist()
-        for row, (_, a, _) in zip(rows, deal_keys(keys, bits), strict=True):
-            counts[a + _places(row["shared"])] = np.frombuffer(row["totals"], f"u{row['width']}")
+        counts = np.concatenate([np.frombuffer(r["totals"], f"u{r['width']}").astype(np.int64) for r in rows])
         base, own = walk(counts, ends, totals)
         known = counts[ends[0]] > 0
         first = offsets[:-1]
@@ -192,22 +164,14 @@ def score_texts(docs: DataFrame, train: Column, order: int = 3) -> DataFrame:
         return pa.Table.from_arrays([table["doc_id"].cast(pa.int64()), *map(pa.array, columns)], schema=SCORES)
 
     texts = dealt.groupBy("block")
-    announced = texts.applyInArrow(announce, "block int, bucket int, keys binary")
-    shared = announced.groupBy("bucket").applyInArrow(compare, "block int, bucket int, shared binary")
-    counted = texts.cogroup(shared.groupBy("block")).applyInArrow(count, "block int, bucket int, shared binary, keys binary, counts binary")
-    replies = counted.groupBy("bucket").applyInArrow(add_up, "block int, bucket int, shared binary, width int, totals binary")
+    counted = texts.applyInArrow(count, "bucket int, block int, keys binary, counts binary")
+    replies = counted.groupBy("bucket").applyInArrow(add_up, "block int, bucket int, width int, totals binary")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return texts.cogroup(replies.groupBy("block")).applyInArrow(score, schema)
 
 
-def _places(shared: bytes) -> np.ndarray:
-    """Which hashes of a bucket may be in other blocks too."""
-    return np.flatnonzero(np.unpackbits(np.frombuffer(shared, np.uint8)))
-
-
 VOCABULARY = pa.schema([("bucket", pa.int32()), ("tokens", pa.int64()), ("keys", pa.binary())])
-ANNOUNCED = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary())])
-COUNTED = pa.schema([("block", pa.int32()), ("bucket", pa.int32())] + [(x, pa.binary()) for x in ("shared", "keys", "counts")])
+COUNTED = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 SCORES = pa.schema(
     [(x, pa.int64()) for x in ("doc_id", "n_tokens", "n_known", "train_tokens")] + [(x, pa.float64()) for x in ("base_score", "score")]
 )
