@@ -36,7 +36,7 @@ def candidates(pairs: DataFrame, percent: int) -> DataFrame:
 
 def alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The sets ``a`` (as ``node``) that are similar to one of their ``b``; texts are read for candidates alone."""
-    texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), lines, 1), "candidate-texts")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), lines, 1)
     return verify(pairs, texts, 1, lambda a, b: similar(a, b, percent)).select(F.col("a").alias("node")).distinct()
 
 

@@ -155,7 +155,11 @@ def texts_of(nodes: DataFrame, texts: DataFrame, n: int) -> DataFrame:
 
 
 def verify(pairs: DataFrame, texts: DataFrame, n: int, check: Check) -> DataFrame:
-    """The pairs ``a``, ``b`` whose token sets pass ``check``."""
+    """The pairs ``a``, ``b`` whose token sets pass ``check``.
+
+    ``texts`` comes from :func:`texts_of` and isn't stored: it is already dealt by node, as
+    both joins need it, and Spark reuses its one exchange for the second.
+    """
 
     def sets_of(texts: pa.Array) -> list[np.ndarray]:
         tokens, offsets = shingle_sets(read_words(texts), n)
@@ -220,8 +224,7 @@ def group_similar(texts: DataFrame, sets: DataFrame, n: int, percent: int, check
         ends = [f(F.col("x.node"), F.col("y.node")).alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
         pairs = stored(pairs.select(*ends).distinct().join(tested, ["a", "b"], "left_anti"), "candidates")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        own = stored(texts_of(ends, texts, n), "candidate-texts")
-        found = stored(verify(pairs, own, n, check), "similar-pairs")
+        found = stored(verify(pairs, texts_of(ends, texts, n), n, check), "similar-pairs")
         tested, links = tested.union(pairs), links.union(found)
         groups = components(links, None if last else 1)
     return groups
