@@ -17,12 +17,20 @@ from yieldcast.llm.labelled import labelled_texts
 from yieldcast.llm.tables import stored
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``docs`` already has such a column."""
+    taken = {x.lower() for x in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = queries.table(spark, tables_dir, "labels")
     model = quality.fit_quality(labelled_texts(docs, labels, "quality", queries.TRAINING_ROWS))
-    scored = quality.score_quality(docs, model, "_quality")
-    return scored.where(F.col("_quality") >= queries.GOOD_QUALITY).select(docs.columns)
+    score = unused(docs, "score")
+    return quality.score_quality(docs, model, score).where(F.col(score) >= queries.GOOD_QUALITY).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +49,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Repeat documents of under-represented languages until tokens have the wanted shares."""
     labels = queries.table(spark, tables_dir, "labels")
     rates = queries.language_rates(docs, queries.labelled_languages(docs, labels))
-    again = rates.where("copies > 1").select("doc_id", "copies")
-    taken = docs.join(again, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = unused(docs, "copies")
+    again = rates.where("copies > 1").select("doc_id", F.col("copies").alias(copies))
+    times = F.explode(F.sequence(F.lit(1), F.coalesce(copies, F.lit(1))))
+    return docs.join(again, "doc_id", "left").withColumn(copies, times).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
