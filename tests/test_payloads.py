@@ -7,6 +7,7 @@ from collections import Counter
 
 from yieldcast.operators import payloads as pl
 from yieldcast.plans import catalog
+from yieldcast.workspace import fresh_path
 
 
 def _objects(texts):
@@ -32,6 +33,17 @@ def test_inferred_parse_matches_python_json(spark, sf0001):
     assert got == want
 
 
+def test_keys_that_differ_only_in_case_can_be_stored(spark):
+    # made-up messages for the test
+    texts = ['{"wheat": "1", "Wheat_2": "2"}', '{"WHEAT": "3"}', '{"Wheat": "4", "wheat": "5"}']
+    path = fresh_path(spark, "inferred")
+    pl.parse_json_inferred(spark.createDataFrame([(t,) for t in texts], "json string")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert stored.columns == ["WHEAT_4", "Wheat_2", "Wheat_3", "wheat"]
+    rows = Counter(tuple(r) for r in stored.collect())
+    assert rows == Counter([(None, "2", None, "1"), ("3", None, None, None), (None, None, "4", "5")])
+
+
 def test_key_inventory_matches_python_json(spark, odd):
     decoded = catalog.decode_history_payloads(spark, odd)
     keys = {r["key"] for r in pl.key_inventory(decoded).collect()}
