@@ -183,7 +183,8 @@ def test_console_sink_prints_cells_untruncated(spark, model_path):
     now = dt.datetime.now(dt.timezone.utc)
     value = json.dumps({**GOOD, "crop": long_crop}).encode()
     topic = Topic.folder(fresh_path(spark, "test-readings"))
-    append_messages(spark.createDataFrame([(0, 1, now, None, value)], TOPIC_SCHEMA), topic)
+    short = json.dumps({**GOOD, "crop": "MAIZE, \u00e4"}).encode()
+    append_messages(spark.createDataFrame([(0, 1, now, None, value), (0, 2, now, None, short)], TOPIC_SCHEMA), topic)
     root = Path(__file__).resolve().parents[1]
     env = {**os.environ, "PYTHONPATH": os.pathsep.join([str(root), os.environ.get("PYTHONPATH", "")])}
     run = subprocess.run(
@@ -192,3 +193,5 @@ def test_console_sink_prints_cells_untruncated(spark, model_path):
     )
     assert run.returncode == 0, run.stderr[-2000:]
     assert long_crop in run.stdout
+    # a long cell lengthens its own line alone
+    assert [len(x) < 100 for x in run.stdout.splitlines() if "MAIZE" in x] == [True]

@@ -8,6 +8,7 @@ share a batch. Invalid readings are dropped and counted through
 
 from __future__ import annotations
 
+import sys
 import time
 import uuid
 from dataclasses import dataclass
@@ -63,20 +64,34 @@ def apply_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
+def print_rows(rows: DataFrame, most: int | None = None) -> None:
+    """Prints rows as comma-separated lines under their column names, cells untruncated.
+
+    Cells aren't padded: in a table one long text would make every line as long.
+    Quotes enclose a text with commas or line breaks. All rows reach the Spark driver.
+    """
+    lines = rows.select(F.to_csv(F.struct("*"), {"escape": '"'}).alias("line")).toArrow()
+    known = sys.stdout.encoding or "utf-8"
+    print(",".join(rows.columns))
+    for part in lines.slice(0, most).to_batches():
+        text = "\n".join(part.column("line").to_pylist())
+        print(text.encode(known, "backslashreplace").decode(known))
+
+
 def stream_to_console(sdf: DataFrame, checkpoint: str | None = None, trigger: dict | None = None,
-                      num_rows: int = 2**31 - 1) -> StreamingQuery:
-    """Prints each micro-batch with cells untruncated.
+                      num_rows: int | None = None) -> StreamingQuery:
+    """Prints each micro-batch with cells untruncated, or its first ``num_rows`` rows.
 
-    The console sink brings each batch to the Spark driver to print it, so
+    Each batch is brought to the Spark driver to print it, so
     bound batch sizes at the source. Pass a throw-away ``checkpoint`` folder
     the cluster can reach; it is never resumed.
     """
-    writer = (
-        sdf.writeStream.outputMode("append")
-        .format("console")
-        .option("truncate", False)
-        .option("numRows", num_rows)
-    )
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        print_rows(batch, num_rows)
+
+    writer = sdf.writeStream.outputMode("append").foreachBatch(show)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
