@@ -25,7 +25,9 @@ def test_components_equal_eigenvectors(spark, case):
     centred = x - x.mean(axis=0)
     values, directions = np.linalg.eigh(centred.T @ centred / len(x))
     values, directions = values[::-1], directions[:, ::-1]
-    assert model.deviations**2 == pytest.approx(values[:8], rel=1e-9)
+    # small eigenvalues come out exactly only from the vectors, not from their covariance
+    exact = np.linalg.svd(centred, compute_uv=False) ** 2 / len(x)
+    assert model.deviations**2 == pytest.approx(exact[:8], rel=1e-9)
     assert model.variance == pytest.approx(np.trace(centred.T @ centred) / len(x))
     assert whitened_error(rows, "x", model) < 1e-8
     got = {r.vec_id: r.whitened for r in whiten(rows, "vec_id", "x", model).collect()}
