@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from yieldcast.sources.csv import read_csv, write_csv
-from yieldcast.sources.topic import Topic, publish_json, read_topic
+from yieldcast.sources.tables import file_row_counts
+from yieldcast.sources.topic import Topic, append_messages, publish_json, read_topic
 from yieldcast.workspace import fresh_path
 
 
@@ -39,6 +40,16 @@ def test_publish_and_read_topic(spark):
     assert msgs.select("msg_partition", "msg_offset").distinct().count() == 2
 
 
+def test_appended_messages_fill_files_of_bounded_size(spark):
+    topic = Topic.folder(fresh_path(spark, "test-files"))
+    columns = ["0 AS msg_partition", "id AS msg_offset", "timestamp_seconds(id) AS msg_time", "CAST(null AS binary) AS msg_key"]
+    numbered = spark.range(0, 95, 1, 1).selectExpr(*columns, "CAST(CAST(id AS string) AS binary) AS value")
+    append_messages(numbered, topic, rows_per_file=10)
+    messages = read_topic(spark, topic)
+    assert sorted(r["rows"] for r in file_row_counts(messages).collect()) == [5] + [10] * 9
+    assert sorted(r["msg_offset"] for r in messages.collect()) == list(range(95))
+
+
 def test_publish_refuses_a_used_topic(spark):
     df = spark.createDataFrame([("a",)], "k string")
     topic = Topic.folder(fresh_path(spark, "test-topic"))

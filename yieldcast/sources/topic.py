@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yieldcast.sources.tables import COMPRESSION
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("msg_partition", T.IntegerType()),
@@ -116,11 +118,15 @@ def publish_json(
         F.lit(None).cast("binary").alias("msg_key"),
         "value",
     )
-    messages.write.mode("append").parquet(topic.path)
+    messages.write.mode("append").parquet(topic.path, compression=COMPRESSION)
+
 
+def append_messages(messages: DataFrame, topic: Topic, rows_per_file: int | None = None) -> None:
+    """Appends ready-made messages (the five topic columns) to a topic.
 
-def append_messages(messages: DataFrame, topic: Topic) -> None:
-    """Appends ready-made messages (the five topic columns) to a topic."""
+    ``rows_per_file`` bounds the files of a folder topic, so that a stream can take
+    them in several micro-batches.
+    """
     if topic.is_kafka:
         (
             messages.select(
@@ -134,7 +140,8 @@ def append_messages(messages: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
-    messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(topic.path)
+    writer = messages.select(*MESSAGE_COLUMNS).write.mode("append").option("maxRecordsPerFile", rows_per_file or 0)
+    writer.parquet(topic.path, compression=COMPRESSION)
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
