@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldcast.operators.model import load_model, score
 from yieldcast.operators.payloads import keep_parsed, parse_readings
+from yieldcast.sources.tables import COMPRESSION
 from yieldcast.sources.topic import Topic, first_start, read_topic_stream
 
 PREDICTION_COLUMNS = ["crop", "area", "production", "annual_rainfall", "soil_moisture_index", "prediction"]
@@ -105,6 +106,7 @@ def stream_to_table(sdf: DataFrame, path: str, checkpoint: str, trigger: dict |
         sdf.writeStream.outputMode("append")
         .format("parquet")
         .option("path", path)
+        .option("compression", COMPRESSION)
         .option("checkpointLocation", checkpoint)
     )
     return apply_trigger(writer, trigger).start()
