@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from yieldcast.llm.jaccard_join import link_documents
-from yieldcast.llm.line_dedup import drop_lines, repeated_lines
-from yieldcast.llm.similar_sets import parity_bits, set_keys
+from yieldcast.llm.line_dedup import BUCKETS, drop_lines, repeated_lines, word_records
+from yieldcast.llm.similar_sets import parity_bits, set_keys, token_rarity
 from yieldcast.llm.words import read_words, shingle_sets
 
 
@@ -97,6 +97,28 @@ def test_a_line_like_none_before_it_stays(spark):
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(3, 0)]
 
 
+def test_a_late_match_in_a_large_group_is_found(spark):
+    """Made-up near copies: all share their rarest words and look alike, but only the last is similar enough to one."""
+    common = [f"c{i}" for i in range(40)]
+    lines = [" ".join([*common, *(f"own{k}x{i}" for i in range(6))]) for k in range(40)]
+    lines.append(lines[-1] + " more")
+    # these make the other words more frequent than the shared ones
+    lines += [" ".join(f"own{k}x{i}" for k in range(40) for i in range(6))] * 60
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [set(t.split()) for t in lines]
+    wanted = {(i, 0) for i, a in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])}
+    assert min(wanted) == (40, 0)
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == wanted
+
+
+def test_lines_are_compared_within_buckets_of_packed_records(spark):
+    """Rows exchanged grow with the buckets, not with the words of the lines."""
+    lines = [(i, " ".join(f"w{i * k % 97}" for k in range(1, 60))) for i in range(3000)]
+    docs = spark.createDataFrame(lines, "doc_id long, text string").coalesce(1).withColumn("line", F.lit(0))
+    records = word_records(docs, 80, token_rarity(docs, 1), 1)
+    assert 0 < records.count() <= BUCKETS
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -16,7 +16,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,18 @@ def prefix_length(size, percent: int):
     return size - -(-percent * size // 100) + 1
 
 
+def ranked_prefixes(tokens: np.ndarray, offsets: np.ndarray, percent: int, rarity: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each set's tokens in the global order, their places in it, and which of them are its prefix."""
+    sizes = np.diff(offsets)
+    compared = (sizes >= least) & (100 * sizes >= percent * (sizes + 1))
+    # the rarity leads, so sorted numbers are in the global order
+    seen = rarity[tokens % np.uint64(COUNTERS)].astype(np.uint64)
+    ranked = seen << np.uint64(56) | tokens >> np.uint64(8)
+    sort_within(ranked, offsets)
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], sizes)
+    return ranked, place, place < np.repeat(np.where(compared, prefix_length(sizes, percent), 0), sizes)
+
+
 def describe_sets(texts: DataFrame, n: int, percent: int, rarity: np.ndarray, least: int = 1) -> DataFrame:
     """Replace ``text`` by ``size`` (of its token set), ``node`` (equal for equal sets), ``bits`` and ``prefix``.
 
@@ -103,13 +115,7 @@ def describe_sets(texts: DataFrame, n: int, percent: int, rarity: np.ndarray, le
             tokens, offsets = shingle_sets(read_words(part.column("text")), n)
             sizes = np.diff(offsets)
             used = sizes >= least
-            compared = used & (100 * sizes >= percent * (sizes + 1))
-            # the rarity leads, so sorted numbers are in the global order
-            seen = rarity[tokens % np.uint64(COUNTERS)].astype(np.uint64)
-            ranked = seen << np.uint64(56) | tokens >> np.uint64(8)
-            sort_within(ranked, offsets)
-            place = np.arange(len(tokens)) - np.repeat(offsets[:-1], sizes)
-            within = place < np.repeat(np.where(compared, prefix_length(sizes, percent), 0), sizes)
+            ranked, place, within = ranked_prefixes(tokens, offsets, percent, rarity, least)
             shared = within & (ranked >> np.uint64(56) > SINGLE)
             count = lambda chosen: np.concatenate([[0], np.cumsum(chosen)])[offsets]
             skipped = np.diff(count(within)) - np.diff(count(shared))
@@ -121,23 +127,21 @@ def describe_sets(texts: DataFrame, n: int, percent: int, rarity: np.ndarray, le
     return texts.select(*[x.name for x in keys], "text").mapInArrow(describe, T.StructType([*keys, *own]))
 
 
-def shared_tokens(sets: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def shared_tokens(sets: DataFrame) -> DataFrame:
     """``token``, ``node``, ``size``, ``bits`` and ``place``, for prefix tokens that different sets have.
 
-    With ``order`` there is also ``first``, the smallest such place of the rows with that set.
     Most tokens turn out to be in one set alone, so they are exchanged without the
     set's data, which only the others get.
     """
     known = sets.where("node is not null and size(prefix) > 0").groupBy("node")
-    firsts = [F.min(F.struct(*order)).alias("first")] if order else []
-    described = known.agg(F.first("size").cast("int").alias("size"), F.first("bits").alias("bits"), *firsts)
+    described = known.agg(F.first("size").cast("int").alias("size"), F.first("bits").alias("bits"))
     prefixes = known.agg(F.first("skipped").alias("skipped"), F.first("prefix").alias("prefix"))
     tokens = prefixes.select("node", "skipped", F.posexplode("prefix").alias("at", "token"))
     tokens = tokens.select("token", "node", (F.col("skipped") + F.col("at")).alias("place"))
     same = Window.partitionBy("token")
     found = tokens.withColumn("_low", F.min("node").over(same)).withColumn("_high", F.max("node").over(same))
     found = found.where("_low < _high").drop("_low", "_high")
-    return found.join(described, "node").select("token", "node", "size", "bits", *(["first"] if order else []), "place")
+    return found.join(described, "node").select("token", "node", "size", "bits", "place")
 
 
 def texts_of(nodes: DataFrame, texts: DataFrame, n: int) -> DataFrame:
