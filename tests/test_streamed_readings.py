@@ -120,6 +120,28 @@ def test_retries_are_stored_once_across_restarts(spark, sf0001):
         assert sorted(map(repr, spark.read.schema(stream.schema).parquet(path).collect())) == want
 
 
+def test_daily_models_parse_each_message_once(spark, sf0001, monkeypatch):
+    """A day's model is that of all messages so far, also if a crop's keys come later (made-up days)."""
+    history = catalog.table(spark, sf0001, "crop_topic")
+    text = F.col("value").cast("string")
+    first = F.col("msg_offset") % 3 == 0
+    day = F.when(first, F.timestamp_seconds(F.lit(86_400 * 2 - 1))).when(F.col("msg_offset") % 3 == 1, F.timestamp_seconds(F.lit(86_400 * 2)))
+    value = F.when(first, F.regexp_replace(text, '"wheat_', '"other_wheat')).otherwise(text).cast("binary")
+    # the last day has no crop at all
+    history = history.withColumn("msg_time", F.coalesce(day, F.timestamp_seconds(F.lit(86_400 * 3))))
+    history = history.withColumn("value", F.when(F.col("msg_offset") % 3 == 2, F.lit("{}").cast("binary")).otherwise(value))
+    parsed = []
+    families = jobs.history_families
+    monkeypatch.setattr(jobs, "history_families", lambda messages: parsed.append(messages.count()) or families(messages))
+    models = dict(catalog.daily_models(spark, sf0001, history))
+    assert sum(parsed) == history.count()
+    assert list(models) == [dt.date(1970, 1, d) for d in (2, 3, 4)]
+    for at, model in models.items():
+        fit = catalog.fit_history(spark, sf0001, history.where(F.col("msg_time") < F.timestamp_seconds(F.lit(86_400 * at.day))))
+        assert model.stages[0].labels == fit.model.stages[0].labels
+        assert list(model.stages[-1].coefficients) == pytest.approx(list(fit.model.stages[-1].coefficients), rel=1e-6)
+
+
 def test_readings_follow_the_models_of_their_days(spark, fit, sf0001):
     other = fit_yield_model(fit.train.withColumn("yield", F.col("yield") + 1000), fit.features)
     index, path, checkpoint = fresh_path(spark, "test-index"), fresh_path(spark, "test-followed"), fresh_path(spark, "test-ckpt")
